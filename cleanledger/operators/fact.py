@@ -132,18 +132,20 @@ def _reason(returns: DataFrame) -> Column:
     return map_return_reason("motivo_devolucion_raw")
 
 
-def online_returns(returns: DataFrame, lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def online_returns(returns: DataFrame, lines: DataFrame, orders: DataFrame, products: DataFrame,
+                   prefilter: bool = True) -> DataFrame:
     """Online returns as movements, linked to the sold line and its order.
 
     The order is found by the return's own order_id, else the sold line's; the
     product by the return's product_id, else the sold line's. The customer is
-    the order's.
+    the order's. `prefilter=False` skips narrowing the parents to referenced
+    keys (needed when the returns are a stream).
     """
     r = returns.select(
         "return_id", "order_id", "order_line_id", "product_id", "fecha_devolucion", "cantidad_devuelta",
         "estado_devolucion", "importe_reembolsado", "moneda", _reason(returns).alias("_reason"),
     )
-    sold = _needed(lines, "order_line_id", r, "order_line_id").select(
+    sold = (_needed(lines, "order_line_id", r, "order_line_id") if prefilter else lines).select(
         F.col("order_line_id").alias("_l_line"), F.col("order_id").alias("_l_order"),
         F.col("product_id").alias("_l_pid"), F.col("descripcion_producto").alias("_l_desc"),
         F.col("categoria").alias("_l_cat"), F.col("subcategoria").alias("_l_sub"),
@@ -152,7 +154,7 @@ def online_returns(returns: DataFrame, lines: DataFrame, orders: DataFrame, prod
     j = r.join(sold, r["order_line_id"] == sold["_l_line"], "left")
     j = j.withColumn("_doc", F.coalesce(F.col("order_id"), F.col("_l_order")))
     j = j.withColumn("_pid", F.coalesce(F.col("product_id"), F.col("_l_pid")))
-    o = _needed(orders, "order_id", j, "_doc").select(
+    o = (_needed(orders, "order_id", j, "_doc") if prefilter else orders).select(
         F.col("order_id").alias("_o_id"), F.col("customer_id").alias("_o_cust")
     )
     m = _master(products)
@@ -173,7 +175,7 @@ def online_returns(returns: DataFrame, lines: DataFrame, orders: DataFrame, prod
     }))
 
 
-def store_returns(returns: DataFrame, pos: DataFrame, products: DataFrame) -> DataFrame:
+def store_returns(returns: DataFrame, pos: DataFrame, products: DataFrame, prefilter: bool = True) -> DataFrame:
     """Store returns as movements, linked to the till line they return.
 
     The movement channel is POS; the origin channel is the declared one, else
@@ -184,7 +186,7 @@ def store_returns(returns: DataFrame, pos: DataFrame, products: DataFrame) -> Da
         "order_id_original", "customer_id", "product_id", "cantidad_devuelta", "estado_devolucion",
         "importe_reembolsado", "moneda", "canal_origen_venta", _reason(returns).alias("_reason"),
     )
-    sold = _needed(pos, "ticket_line_id", r, "ticket_line_id_original").select(
+    sold = (_needed(pos, "ticket_line_id", r, "ticket_line_id_original") if prefilter else pos).select(
         F.col("ticket_line_id").alias("_v_line"), F.col("store_id").alias("_v_store"),
         F.col("customer_id").alias("_v_cust"), F.col("product_id").alias("_v_pid"),
         F.col("descripcion_producto").alias("_v_desc"), F.col("categoria").alias("_v_cat"),

@@ -16,7 +16,6 @@ from cleanledger.functions import vocab as V
 from cleanledger.operators import approx, classify, contracts, features, measures, profile, ranking, reports, scoring
 from cleanledger.operators.fact import (
     FACT_COLUMNS,
-    build_fact,
     movements_only,
     online_returns,
     online_sales,
@@ -25,6 +24,7 @@ from cleanledger.operators.fact import (
     store_returns,
 )
 from cleanledger.operators.keys import number_rows
+from cleanledger.plans.gold import gold
 from cleanledger.plans.retail_tables import CAMPAIGN, SOURCES, Silver, read_source
 from cleanledger.sources.tables import scratch_root, write_table
 
@@ -272,10 +272,8 @@ def movements_store_returns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fact_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The fact without surrogate IDs (what every analysis needs), lazily."""
-    s = Silver(spark, base_dir)
-    return build_fact(s.ventas_pos, s.lineas_pedido, s.pedidos, s.devoluciones_online, s.devoluciones_tienda,
-                      s.crm, s.productos)
+    """The stored fact without surrogate IDs (what every analysis reads)."""
+    return gold(spark, base_dir).fact
 
 
 FACT_ORDER = ("source_file", "doc_id", "line_id", "return_id")
@@ -311,7 +309,7 @@ def stock_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features.customer_features(fact_rows(spark, base_dir))
+    return gold(spark, base_dir).features
 
 
 def product_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -319,15 +317,13 @@ def product_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Customer scores computed lazily from the fact (nothing saved)."""
-    return scoring.customer_score(features.customer_features(fact_rows(spark, base_dir)))
+    """The stored customer scores."""
+    return gold(spark, base_dir).score
 
 
 def customer_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save customer features, score the saved features, save and return scores."""
-    root = scratch_root(spark, "score")
-    feats = write_table(features.customer_features(fact_rows(spark, base_dir)), "gold_cliente_features", root)
-    return write_table(scoring.customer_score(feats), "gold_cliente_score", root)
+    """Customer scores, computed from the saved features and saved themselves."""
+    return gold(spark, base_dir).score
 
 
 def churn_threshold_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -372,14 +368,12 @@ def classify_return_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
 def kpis_sliced(spark: SparkSession, base_dir: str, channel: str | None = None,
                 category: str | None = None) -> DataFrame:
     fact = fact_rows(spark, base_dir)
-    return measures.kpis(slice_fact(fact, channel, category), scoring.customer_score(features.customer_features(fact)))
+    return measures.kpis(slice_fact(fact, channel, category), score_table(spark, base_dir))
 
 
 def risk_list_sliced(spark: SparkSession, base_dir: str, channel: str | None = None,
                      category: str | None = None) -> DataFrame:
-    fact = fact_rows(spark, base_dir)
-    score = scoring.customer_score(features.customer_features(fact))
-    return ranking.risk_list(fact, score, channel, category)
+    return ranking.risk_list(fact_rows(spark, base_dir), score_table(spark, base_dir), channel, category)
 
 
 def dominant_channel(spark: SparkSession, base_dir: str, channel: str | None = None,
@@ -402,8 +396,7 @@ def top_k_with_ties(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def suggest_offers(spark: SparkSession, base_dir: str) -> DataFrame:
     fact = fact_rows(spark, base_dir)
-    score = scoring.customer_score(features.customer_features(fact))
-    return ranking.suggest_offers(score, ranking.preferred_category(fact))
+    return ranking.suggest_offers(score_table(spark, base_dir), ranking.preferred_category(fact))
 
 
 def actionable_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -415,8 +408,7 @@ def campaign_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def governed_measures(spark: SparkSession, base_dir: str) -> DataFrame:
-    fact = fact_rows(spark, base_dir)
-    return measures.governed_measures(fact, scoring.customer_score(features.customer_features(fact)))
+    return measures.governed_measures(fact_rows(spark, base_dir), score_table(spark, base_dir))
 
 
 def measures_by_month_channel(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,31 +15,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names in spark.checkpoint.dir, if any."""
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    return conf or spark.sparkContext.getCheckpointDir()
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables and checkpoints.
+
+    The cluster names it in spark.checkpoint.dir; when that is unset, a folder
+    under the session's table warehouse (spark.sql.warehouse.dir) is used.
+    """
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_cleanledger"
+    return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure reliable checkpoints have a home; fail clearly when unset."""
+    """Give reliable checkpoints a home when the session has none set."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    sc.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark).rstrip("/") + "/checkpoints")
     return sc.getCheckpointDir()
 
 
 def scratch_root(spark: SparkSession, label: str = "run") -> str:
-    """A new, unique folder under the shared checkpoint folder for one job run."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    return f"{root.rstrip('/')}/cleanledger/{label}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder under the shared folder for one job run."""
+    return f"{checkpoint_root(spark).rstrip('/')}/cleanledger/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def table_path(root: str, name: str) -> str:
