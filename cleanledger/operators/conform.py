@@ -68,6 +68,20 @@ class TableSpec:
         return [f.name for f in self.fields]
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input over at least the session's parallelism.
+
+    Cleaning is CPU-heavy per row (regular expressions, date parsing). A
+    large export stored as one unsplittable file scans as one task; this
+    round-robin repartition lets every core clean. Inputs that already scan
+    as many splits, as large tables do, are left alone, so no shuffle is added.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def project(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Apply each field's rule, without deduplication.
 
@@ -76,7 +90,7 @@ def project(df: DataFrame, spec: TableSpec) -> DataFrame:
     projections apart rather than repeat the cleaning inside each read.
     """
     parsed = {f.raw for f in spec.fields if f.rule in ("timestamp", "date")}
-    staged = df.select(*[F.col(c) for c in df.columns], *[C.clean_text(c).alias(f"_ct_{c}") for c in sorted(parsed)])
+    staged = spread(df).select(*[F.col(c) for c in df.columns], *[C.clean_text(c).alias(f"_ct_{c}") for c in sorted(parsed)])
     out = []
     for f in spec.fields:
         if f.rule == "timestamp":

@@ -13,8 +13,13 @@ from pyspark.sql import functions as F
 
 from cleanledger.operators.fact import RETURN, SALE
 
-_SALE = F.col("tipo_movimiento") == SALE
-_RETURN = F.col("tipo_movimiento") == RETURN
+
+def _sale() -> Column:
+    return F.col("tipo_movimiento") == SALE
+
+
+def _return() -> Column:
+    return F.col("tipo_movimiento") == RETURN
 
 
 def _sum_if(cond: Column, value: str) -> Column:
@@ -38,11 +43,11 @@ def customer_features(fact: DataFrame, anchor: Column | None = None) -> DataFram
         fact.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
-            F.coalesce(_sum_if(_SALE, "importe_abs"), F.lit(0)).alias("_spend"),
-            F.count_distinct(F.when(_SALE, F.col("doc_id"))).alias("frecuencia"),
-            F.max(F.when(_SALE, F.col("fecha_movimiento"))).alias("ultima_compra"),
-            F.coalesce(_sum_if(_RETURN, "importe_abs"), F.lit(0)).alias("_refunds"),
-            F.count_if(_RETURN).alias("num_devoluciones"),
+            F.coalesce(_sum_if(_sale(), "importe_abs"), F.lit(0)).alias("_spend"),
+            F.count_distinct(F.when(_sale(), F.col("doc_id"))).alias("frecuencia"),
+            F.max(F.when(_sale(), F.col("fecha_movimiento"))).alias("ultima_compra"),
+            F.coalesce(_sum_if(_return(), "importe_abs"), F.lit(0)).alias("_refunds"),
+            F.count_if(_return()).alias("num_devoluciones"),
         )
     )
     spend = F.col("_spend").cast("double")
@@ -80,10 +85,10 @@ def product_features(fact: DataFrame, stock: DataFrame, grain=PRODUCT_GRAIN) ->
     """Per product grain: sales, margin, returns, units, return rate and the
     product's stock figures (repeated on every row of the product)."""
     agg = fact.groupBy(*grain).agg(
-        F.coalesce(_sum_if(_SALE, "importe_abs"), F.lit(0)).alias("_ventas"),
-        F.coalesce(_sum_if(_SALE, "margen_bruto"), F.lit(0)).alias("_margen"),
-        F.coalesce(_sum_if(_RETURN, "importe_abs"), F.lit(0)).alias("_dev"),
-        F.coalesce(_sum_if(_SALE, "cantidad_abs"), F.lit(0)).alias("_uds"),
+        F.coalesce(_sum_if(_sale(), "importe_abs"), F.lit(0)).alias("_ventas"),
+        F.coalesce(_sum_if(_sale(), "margen_bruto"), F.lit(0)).alias("_margen"),
+        F.coalesce(_sum_if(_return(), "importe_abs"), F.lit(0)).alias("_dev"),
+        F.coalesce(_sum_if(_sale(), "cantidad_abs"), F.lit(0)).alias("_uds"),
     )
     risk = stock_risk(stock).withColumnRenamed("product_id", "_s_pid")
     j = agg.join(risk, agg["product_id"] == risk["_s_pid"], "left")
