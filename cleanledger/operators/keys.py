@@ -32,8 +32,9 @@ def number_rows(
     width: int = 6,
     partitions: int | None = None,
     seed: int = 17,
+    start: int = 0,
 ) -> DataFrame:
-    """Add `id_col` = prefix + 1-based position, zero-padded to `width` digits.
+    """Add `id_col` = prefix + (start + 1-based position), zero-padded to `width` digits.
 
     Order: each `order_by` column ascending with nulls first (strings compare by
     code point). The numbering is gapless and unique from 1 to the row count.
@@ -57,7 +58,7 @@ def number_rows(
         "_pid",
         (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     )
-    position = F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos") + 1
+    position = F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos") + 1 + F.lit(start)
     return (
         local.join(F.broadcast(offsets), "_pid")
         .withColumn(id_col, F.format_string(f"{prefix}%0{width}d", position))
