@@ -122,8 +122,13 @@ def keep_one_per_key(df: DataFrame, key: str, latest: str | None = None) -> Data
     task (which a row_number window would do).
     """
     cols = df.columns
-    best = F.min_by(F.struct(*[F.col(c) for c in cols]), _preference(df, latest))
-    return df.groupBy(key).agg(best.alias("_best")).select(*[F.col(f"_best.{c}").alias(c) for c in cols])
+    others = [c for c in cols if c != key]
+    best = F.min_by(F.struct(*[F.col(c) for c in others]), _preference(df, latest))
+    # The key comes from the grouping column: a caller that needs only the keys
+    # lets Catalyst prune the row choice away, leaving a one-column distinct.
+    picked = {c: F.col(f"_best.{c}").alias(c) for c in others}
+    picked[key] = F.col(key)
+    return df.groupBy(key).agg(best.alias("_best")).select(*[picked[c] for c in cols])
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
