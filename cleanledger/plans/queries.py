@@ -512,3 +512,190 @@ def contract_stores(spark: SparkSession, base_dir: str) -> DataFrame:
 def contract_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return contracts.validate(fact_rows(spark, base_dir), contracts.FACT_GOLD)
 
+
+
+# ---------------------------------------------------------------- single operators over the landed tables
+
+MOVEMENT_KEY = ("source_file", "doc_id", "line_id", "return_id")
+
+
+def signed_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quantities and amounts with returns negated."""
+    return fact_rows(spark, base_dir).select(*MOVEMENT_KEY, "tipo_movimiento", "es_devolucion", "cantidad_abs",
+                                             "importe_abs", "cantidad_signed", "importe_signed")
+
+
+def line_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line cost (unit cost x quantity) and margin (sales only; 0 on returns)."""
+    return fact_rows(spark, base_dir).select(*MOVEMENT_KEY, "tipo_movimiento", "coste_unitario", "cantidad_abs",
+                                             "coste_total", "importe_abs", "margen_bruto")
+
+
+def movement_parse_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each movement has a parsed date and a parsed amount."""
+    return fact_rows(spark, base_dir).select(*MOVEMENT_KEY, "fecha_movimiento", "importe_abs",
+                                             "flag_fecha_parseada", "flag_importe_parseado")
+
+
+def fact_slice(spark: SparkSession, base_dir: str, channel: str | None = None,
+               category: str | None = None) -> DataFrame:
+    """Fact rows of a dashboard slice (no filter by default)."""
+    return slice_fact(fact_rows(spark, base_dir), channel, category)
+
+
+def product_fallback(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale lines with description, category and subcategory from the line,
+    else the product master, and the master's unit cost."""
+    cols = ("source_file", "line_id", "product_id", "descripcion_producto", "categoria", "subcategoria",
+            "coste_unitario")
+    return movements_pos_sales(spark, base_dir).select(*cols).unionByName(
+        movements_online_sales(spark, base_dir).select(*cols))
+
+
+def order_header(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines with the date, customer, currency, status and origin of their header."""
+    return movements_online_sales(spark, base_dir).select(
+        "doc_id", "line_id", "fecha_movimiento", "customer_id", "moneda", "estado_pedido", "origen")
+
+
+def _return_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    return movements_online_returns(spark, base_dir).unionByName(movements_store_returns(spark, base_dir))
+
+
+def return_to_sale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Returns with the sold line they point to (price and product attributes)."""
+    return _return_movements(spark, base_dir).select(
+        "source_file", "return_id", "line_id", "precio_unitario", "descripcion_producto", "categoria", "subcategoria")
+
+
+def return_fallback_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Returns with document, product, customer and store taken from the return,
+    else from the sold line or order."""
+    return _return_movements(spark, base_dir).select(
+        "source_file", "return_id", "doc_id", "product_id", "customer_id", "store_id")
+
+
+def integrity_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each movement's customer and product exist in their masters."""
+    return fact_rows(spark, base_dir).select(*MOVEMENT_KEY, "customer_id", "product_id", "flag_customer_in_crm",
+                                             "flag_product_in_master", "estado_producto_master")
+
+
+def stock_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock-out risk and mean stock attached to each product feature row."""
+    return product_features(spark, base_dir).select(
+        "product_id", "descripcion_producto", "categoria", "subcategoria", "riesgo_rotura_stock", "stock_medio")
+
+
+def active_at_risk(spark: SparkSession, base_dir: str, channel: str | None = None,
+                   category: str | None = None) -> DataFrame:
+    """At-risk customers with at least one movement in the slice."""
+    sl = fact_slice(spark, base_dir, channel, category).where(F.col("customer_id").isNotNull())
+    return score_table(spark, base_dir).where(F.col("riesgo_fuga")).join(
+        sl.select("customer_id"), "customer_id", "left_semi").select("customer_id", "score", "recencia_dias")
+
+
+def dedupe_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per master table: rows landed and rows kept, one per cleaned key."""
+    parts = []
+    for name in ("crm", "productos", "tiendas"):
+        landed = read_source(spark, base_dir, name).agg(F.count(F.lit(1)).alias("rows_landed"))
+        kept = Silver(spark, base_dir).table(name).agg(F.count(F.lit(1)).alias("rows_kept"))
+        parts.append(landed.select(F.lit(name).alias("table_name"), "rows_landed",
+                                   kept.scalar().alias("rows_kept")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def _measure(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    return measures.evaluate(fact_rows(spark, base_dir), (name,))
+
+
+def net_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _measure(spark, base_dir, "ventas_netas")
+
+
+def returns_amount(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _measure(spark, base_dir, "importe_devoluciones")
+
+
+def return_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _measure(spark, base_dir, "tasa_devolucion")
+
+
+def gross_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _measure(spark, base_dir, "margen_bruto")
+
+
+def margin_pct(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _measure(spark, base_dir, "margen_pct")
+
+
+def average_basket(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _measure(spark, base_dir, "ticket_medio")
+
+
+def units_sold(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _measure(spark, base_dir, "unidades_vendidas")
+
+
+def customers_at_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return measures.customers_at_risk(score_table(spark, base_dir))
+
+
+def normalised_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend and frequency scaled by their maxima, inverted recency and returns."""
+    return score_table(spark, base_dir).select("customer_id", "gasto_norm", "frecuencia_norm", "recencia_norm",
+                                               "dev_norm")
+
+
+def churn_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recency, score and the churn-risk flag per customer."""
+    return score_table(spark, base_dir).select("customer_id", "recencia_dias", "score", "riesgo_fuga")
+
+
+def preview_fact(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
+    """The first n fact rows in movement order (a checkable preview)."""
+    fact = fact_rows(spark, base_dir)
+    order = [F.col(c).asc_nulls_first() for c in MOVEMENT_KEY] + [F.col(c).asc_nulls_first() for c in
+                                                                 ("fecha_movimiento", "customer_id", "product_id")]
+    return fact.orderBy(*order).limit(n).select(*MOVEMENT_KEY, "tipo_movimiento", "fecha_movimiento", "customer_id",
+                                                "product_id", "importe_abs")
+
+
+def union_movements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four movement sources stacked in the 29-column shape, every row kept."""
+    return (movements_pos_sales(spark, base_dir).unionByName(movements_online_sales(spark, base_dir))
+            .unionByName(movements_online_returns(spark, base_dir))
+            .unionByName(movements_store_returns(spark, base_dir)))
+
+
+def _one_rule(df: DataFrame, suite: str, rule) -> DataFrame:
+    return contracts.validate(df, contracts.Suite(suite, (rule,)))
+
+
+def customer_ids_present(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _one_rule(read_source(spark, base_dir, "crm"), "crm_ids_present", contracts.not_null("customer_id"))
+
+
+def customer_ids_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _one_rule(read_source(spark, base_dir, "crm"), "crm_ids_unique", contracts.unique("customer_id"))
+
+
+def emails_well_formed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _one_rule(read_source(spark, base_dir, "crm"), "crm_emails",
+                     contracts.matches("email", contracts.EMAIL_PATTERN, 0.90))
+
+
+def tiers_canonical(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _one_rule(read_source(spark, base_dir, "crm"), "crm_tiers",
+                     contracts.in_set("tier_fidelizacion", ("Bronce", "Plata", "Oro", "Platino")))
+
+
+def amounts_in_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _one_rule(fact_rows(spark, base_dir), "fact_amounts", contracts.between("importe_abs", 0, 50000, 0.995))
+
+
+def all_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw customer, raw store and fact suites in one report."""
+    return (contract_customers(spark, base_dir).unionByName(contract_stores(spark, base_dir))
+            .unionByName(contract_fact(spark, base_dir)))
