@@ -77,9 +77,9 @@ def _needed(parent: DataFrame, key: str, child: DataFrame, child_key: str) -> Da
     return parent.join(keys, key, "left_semi")
 
 
-def pos_sales(pos: DataFrame, products: DataFrame) -> DataFrame:
+def pos_sales(pos: DataFrame, products: DataFrame, master: DataFrame | None = None) -> DataFrame:
     """Till lines as movements; product attributes fall back to the master."""
-    m = _master(products)
+    m = master if master is not None else _master(products)
     j = pos.join(m, pos["product_id"] == m["_m_pid"], "left")
     return j.select(*_shape({
         "source_system": F.lit("POS"), "source_file": F.lit("ventas_pos.csv"),
@@ -98,7 +98,8 @@ def pos_sales(pos: DataFrame, products: DataFrame) -> DataFrame:
     }))
 
 
-def online_sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def online_sales(lines: DataFrame, orders: DataFrame, products: DataFrame,
+                 master: DataFrame | None = None) -> DataFrame:
     """Order lines as movements; date, customer, currency, status and origin
     come from every header row of the order (a repeated header repeats the line)."""
     o = orders.select(
@@ -106,7 +107,7 @@ def online_sales(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Da
         F.col("customer_id").alias("_o_cust"), F.col("moneda").alias("_o_moneda"),
         F.col("estado_pedido").alias("_o_estado"), F.col("origen").alias("_o_origen"),
     )
-    m = _master(products)
+    m = master if master is not None else _master(products)
     j = lines.join(o, lines["order_id"] == o["_o_id"], "left").join(m, F.col("product_id") == m["_m_pid"], "left")
     return j.select(*_shape({
         "source_system": F.lit("ECOM"), "source_file": F.lit("lineas_pedido.csv"),
@@ -133,7 +134,7 @@ def _reason(returns: DataFrame) -> Column:
 
 
 def online_returns(returns: DataFrame, lines: DataFrame, orders: DataFrame, products: DataFrame,
-                   prefilter: bool = True) -> DataFrame:
+                   prefilter: bool = True, master: DataFrame | None = None) -> DataFrame:
     """Online returns as movements, linked to the sold line and its order.
 
     The order is found by the return's own order_id, else the sold line's; the
@@ -157,7 +158,7 @@ def online_returns(returns: DataFrame, lines: DataFrame, orders: DataFrame, prod
     o = (_needed(orders, "order_id", j, "_doc") if prefilter else orders).select(
         F.col("order_id").alias("_o_id"), F.col("customer_id").alias("_o_cust")
     )
-    m = _master(products)
+    m = master if master is not None else _master(products)
     j = j.join(o, j["_doc"] == o["_o_id"], "left").join(m, j["_pid"] == m["_m_pid"], "left")
     return j.select(*_shape({
         "source_system": F.lit("ECOM"), "source_file": F.lit("devoluciones_online.csv"),
@@ -175,7 +176,8 @@ def online_returns(returns: DataFrame, lines: DataFrame, orders: DataFrame, prod
     }))
 
 
-def store_returns(returns: DataFrame, pos: DataFrame, products: DataFrame, prefilter: bool = True) -> DataFrame:
+def store_returns(returns: DataFrame, pos: DataFrame, products: DataFrame, prefilter: bool = True,
+                  master: DataFrame | None = None) -> DataFrame:
     """Store returns as movements, linked to the till line they return.
 
     The movement channel is POS; the origin channel is the declared one, else
@@ -194,7 +196,7 @@ def store_returns(returns: DataFrame, pos: DataFrame, products: DataFrame, prefi
     )
     j = r.join(sold, r["ticket_line_id_original"] == sold["_v_line"], "left")
     j = j.withColumn("_pid", F.coalesce(F.col("product_id"), F.col("_v_pid")))
-    m = _master(products)
+    m = master if master is not None else _master(products)
     j = j.join(m, j["_pid"] == m["_m_pid"], "left")
     return j.select(*_shape({
         "source_system": F.lit("POS"), "source_file": F.lit("devoluciones_tienda.csv"),
@@ -260,11 +262,12 @@ def enrich(movements: DataFrame, customers: DataFrame) -> DataFrame:
 
 def build_fact(pos, lines, orders, online_ret, store_ret, customers, products) -> DataFrame:
     """The 38 fact columns (no surrogate ID) from the conformed tables."""
+    m = _master(products)
     movements = stack(
-        pos_sales(pos, products),
-        online_sales(lines, orders, products),
-        online_returns(online_ret, lines, orders, products),
-        store_returns(store_ret, pos, products),
+        pos_sales(pos, products, m),
+        online_sales(lines, orders, products, m),
+        online_returns(online_ret, lines, orders, products, master=m),
+        store_returns(store_ret, pos, products, master=m),
     )
     return enrich(movements, customers)
 

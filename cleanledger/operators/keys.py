@@ -21,6 +21,26 @@ from pyspark.sql import functions as F
 from cleanledger.sources.tables import ensure_checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
+# Upper bound on range partitions, as a multiple of the shuffle setting, in
+# case the optimizer's size estimate is inflated (joins without statistics).
+_MAX_FACTOR = 64
+
+
+def range_partitions(df: DataFrame) -> int:
+    """Partitions so each holds about one advisory partition size of data.
+
+    Uses the optimizer's size estimate (exact for stored tables) and AQE's
+    advisory partition size; never fewer than spark.sql.shuffle.partitions.
+    """
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    jvm = spark.sparkContext._jvm
+    advisory = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
+        spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = estimate if isinstance(estimate, int) else int(estimate.toString())
+    wanted = -(-size // max(int(advisory), 1))
+    return int(max(base, min(wanted, base * _MAX_FACTOR)))
 
 
 def number_rows(
@@ -41,7 +61,7 @@ def number_rows(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     keys = [F.col(c).asc_nulls_first() for c in order_by] + [F.col("_salt").asc()]
     local = (
         df.withColumn("_salt", F.rand(seed))
