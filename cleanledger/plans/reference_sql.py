@@ -169,3 +169,112 @@ SELECT product_id,
        AVG(CAST(cierre AS DOUBLE)) AS stock_medio
 FROM s WHERE product_id IS NOT NULL GROUP BY product_id
 """
+
+
+# Columns of the landed source tables, as exported.
+_SOURCE_COLUMNS = {
+    "crm": ("customer_id", "nombre", "apellidos", "email", "telefono", "fecha_alta_programa", "tier_fidelizacion",
+            "puntos_acumulados", "fecha_nacimiento", "genero", "ciudad", "provincia", "codigo_postal", "pais",
+            "consentimiento_marketing", "estado_cliente", "fecha_baja", "origen_alta", "canal_preferido_declarado",
+            "ultima_actualizacion"),
+    "productos": ("product_id", "nombre_producto", "categoria", "subcategoria", "marca", "proveedor", "material",
+                  "color", "precio_venta", "coste_unitario", "iva_pct", "peso_kg", "largo_cm", "ancho_cm", "alto_cm",
+                  "fecha_alta_catalogo", "estado_producto", "ean"),
+    "tiendas": ("store_id", "nombre_tienda", "tipo_ubicacion", "canal", "ciudad", "provincia", "direccion",
+                "codigo_postal", "pais", "fecha_apertura", "metros_cuadrados", "telefono", "horario", "lat", "lon",
+                "estado", "region", "gerente", "observaciones"),
+    "pedidos": ("order_id", "fecha_pedido", "customer_id", "usuario_online_id", "importe_total", "moneda",
+                "gastos_envio", "metodo_pago", "estado_pedido", "origen", "ultima_actualizacion"),
+    "lineas_pedido": ("order_line_id", "order_id", "product_id", "descripcion_producto", "categoria",
+                      "subcategoria", "cantidad", "precio_unitario", "descuento_pct", "descuento_importe",
+                      "importe_linea", "iva_pct"),
+    "ventas_pos": ("ticket_line_id", "ticket_id", "fecha_hora", "store_id", "caja_id", "cajero_id", "customer_id",
+                   "product_id", "descripcion_producto", "categoria", "subcategoria", "cantidad", "precio_unitario",
+                   "descuento_pct", "descuento_importe", "importe_linea", "moneda", "canal"),
+    "devoluciones_online": ("return_id", "order_id", "order_line_id", "product_id", "fecha_devolucion",
+                            "cantidad_devuelta", "motivo_devolucion", "metodo_devolucion", "estado_devolucion",
+                            "importe_reembolsado", "moneda", "comentarios"),
+    "devoluciones_tienda": ("return_id", "fecha_devolucion", "store_id", "ticket_id_original",
+                            "ticket_line_id_original", "order_id_original", "customer_id", "product_id",
+                            "cantidad_devuelta", "estado_devolucion", "importe_reembolsado", "moneda",
+                            "metodo_reembolso", "motivo_devolucion", "canal_origen_venta", "comentarios"),
+    "stock_diario": ("fecha", "store_id", "product_id", "stock_cierre", "stock_reservado", "stock_en_transito",
+                     "stock_minimo", "fuente"),
+}
+
+
+def _distinct_values(columns: dict[str, tuple[str, ...]]) -> str:
+    union = " UNION ".join(f"SELECT {c} AS raw_value FROM {t}" for t, cs in columns.items() for c in cs)
+    return f"(SELECT DISTINCT raw_value FROM ({union}) WHERE raw_value IS NOT NULL)"
+
+
+_ID_COLUMNS = {t: tuple(c for c in cs if c.endswith("_id") or c.endswith("_id_original"))
+               for t, cs in _SOURCE_COLUMNS.items()}
+
+NULL_CLEANED_VALUES_SQL = (
+    f"SELECT raw_value, {_clean_nulls('raw_value')} AS clean_value FROM {_distinct_values(_SOURCE_COLUMNS)}"
+)
+
+CLEAN_IDS_SQL = f"SELECT raw_value, upper({_clean_nulls('raw_value')}) AS clean_id FROM {_distinct_values(_ID_COLUMNS)}"
+
+CLEAN_TEXT_VALUES_SQL = (
+    f"SELECT raw_value, {_clean_text('raw_value')} AS clean_value FROM {_distinct_values(_SOURCE_COLUMNS)}"
+)
+
+_LABEL_COLUMNS = {
+    "crm": ("tier_fidelizacion", "consentimiento_marketing"), "productos": ("categoria",),
+    "lineas_pedido": ("categoria",), "ventas_pos": ("categoria",), "pedidos": ("metodo_pago",),
+    "devoluciones_tienda": ("metodo_reembolso", "motivo_devolucion"), "devoluciones_online": ("motivo_devolucion",),
+}
+
+MATCH_KEYS_SQL = f"SELECT raw_value, {_match_key('raw_value')} AS match_key FROM {_distinct_values(_LABEL_COLUMNS)}"
+
+POINTS_SQL = (
+    f"SELECT raw_value, TRY_CAST(trunc({_amount('raw_value')}) AS INTEGER) AS value "
+    f"FROM {_distinct_values({'crm': ('puntos_acumulados',)})}"
+)
+
+
+def _lookup(x: str, vocabulary: dict) -> str:
+    k = _match_key(x)
+    branches = " ".join(f"WHEN {k} IN ({', '.join(repr(v) for v in keys)}) THEN '{label}'"
+                        for label, keys in vocabulary.items())
+    return f"(CASE {branches} END)"
+
+
+def _categories() -> dict:
+    from cleanledger.functions.vocab import CATEGORIES
+    return CATEGORIES
+
+
+def _payments() -> dict:
+    from cleanledger.functions.vocab import PAYMENTS
+    return PAYMENTS
+
+
+CATEGORY_LABELS_SQL = (
+    f"SELECT raw_value, {_lookup('raw_value', _categories())} AS categoria "
+    f"FROM {_distinct_values({'productos': ('categoria',), 'lineas_pedido': ('categoria',), 'ventas_pos': ('categoria',)})}"
+)
+
+PAYMENT_LABELS_SQL = (
+    f"SELECT raw_value, {_lookup('raw_value', _payments())} AS metodo_pago "
+    f"FROM {_distinct_values({'pedidos': ('metodo_pago',), 'devoluciones_tienda': ('metodo_reembolso',)})}"
+)
+
+
+def _reason(x: str) -> str:
+    from cleanledger.functions.vocab import RETURN_REASON_RULES
+
+    k = _match_key(x)
+    branches = " ".join(
+        "WHEN " + " OR ".join(f"contains({k}, '{n}')" for n in needles) + f" THEN '{label}'"
+        for label, needles in RETURN_REASON_RULES
+    )
+    return f"(CASE {branches} END)"
+
+
+RETURN_REASON_LABELS_SQL = (
+    f"SELECT raw_value, {_reason('raw_value')} AS motivo_devolucion_norm "
+    f"FROM {_distinct_values({'devoluciones_online': ('motivo_devolucion',), 'devoluciones_tienda': ('motivo_devolucion',)})}"
+)
