@@ -358,3 +358,79 @@ FROM (
   FROM fact GROUP BY 1, 2
 )
 """
+
+
+# The fact assembled from the silver tables (views silver_<name>), every
+# movement kept, with flags, signed amounts, cost and margin.
+FACT_FROM_SILVER_SQL = f"""
+WITH p AS (
+  SELECT product_id AS m_pid, nombre_producto AS m_desc, categoria AS m_cat, subcategoria AS m_sub,
+         coste_unitario AS m_cost, estado_producto AS m_estado
+  FROM silver_productos WHERE product_id IS NOT NULL
+),
+c AS (SELECT DISTINCT customer_id AS c_id FROM silver_crm WHERE customer_id IS NOT NULL),
+pos AS (
+  SELECT 'POS' AS source_system, 'ventas_pos.csv' AS source_file, 'POS' AS canal_origen, 'POS' AS canal_movimiento,
+         'VENTA' AS tipo_movimiento, false AS es_devolucion, v.fecha_hora AS fecha_movimiento, v.store_id,
+         'TICKET' AS doc_tipo, v.ticket_id AS doc_id, v.ticket_line_id AS line_id, CAST(NULL AS VARCHAR) AS return_id,
+         v.customer_id, v.product_id, COALESCE(v.descripcion_producto, m_desc) AS descripcion_producto,
+         COALESCE(v.categoria, m_cat) AS categoria, COALESCE(v.subcategoria, m_sub) AS subcategoria,
+         v.cantidad AS cantidad_abs, v.precio_unitario, v.descuento_pct, v.descuento_importe,
+         v.importe_linea AS importe_abs, v.moneda, m_cost AS coste_unitario, CAST(NULL AS VARCHAR) AS estado_pedido,
+         CAST(NULL AS VARCHAR) AS origen, CAST(NULL AS VARCHAR) AS motivo_devolucion_norm, v.caja_id, v.cajero_id,
+         m_pid IS NOT NULL AS in_master, m_estado
+  FROM silver_ventas_pos v LEFT JOIN p ON v.product_id = m_pid
+),
+onl AS (
+  SELECT 'ECOM', 'lineas_pedido.csv', 'ONLINE', 'ONLINE', 'VENTA', false, o.fecha_pedido, 'ONLINE', 'ORDER',
+         l.order_id, l.order_line_id, CAST(NULL AS VARCHAR), o.customer_id, l.product_id,
+         COALESCE(l.descripcion_producto, m_desc), COALESCE(l.categoria, m_cat), COALESCE(l.subcategoria, m_sub),
+         l.cantidad, l.precio_unitario, l.descuento_pct, l.descuento_importe, l.importe_linea, o.moneda, m_cost,
+         o.estado_pedido, o.origen, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR),
+         m_pid IS NOT NULL, m_estado
+  FROM silver_lineas_pedido l LEFT JOIN silver_pedidos o ON l.order_id = o.order_id
+  LEFT JOIN p ON l.product_id = m_pid
+),
+ron AS (
+  SELECT 'ECOM', 'devoluciones_online.csv', 'ONLINE', 'ONLINE', 'DEVOLUCION', true, r.fecha_devolucion, 'ONLINE',
+         'RETURN', COALESCE(r.order_id, l.order_id), r.order_line_id, r.return_id, o.customer_id,
+         COALESCE(r.product_id, l.product_id), COALESCE(l.descripcion_producto, m_desc),
+         COALESCE(l.categoria, m_cat), COALESCE(l.subcategoria, m_sub), r.cantidad_devuelta, l.precio_unitario,
+         CAST(NULL AS DOUBLE), CAST(NULL AS DECIMAL(18,4)), r.importe_reembolsado, r.moneda, m_cost,
+         r.estado_devolucion, CAST(NULL AS VARCHAR), {_reason('r.motivo_devolucion_raw')}, CAST(NULL AS VARCHAR),
+         CAST(NULL AS VARCHAR), m_pid IS NOT NULL, m_estado
+  FROM silver_devoluciones_online r LEFT JOIN silver_lineas_pedido l ON r.order_line_id = l.order_line_id
+  LEFT JOIN silver_pedidos o ON COALESCE(r.order_id, l.order_id) = o.order_id
+  LEFT JOIN p ON COALESCE(r.product_id, l.product_id) = m_pid
+),
+rst AS (
+  SELECT 'POS', 'devoluciones_tienda.csv', COALESCE(r.canal_origen_venta, 'POS'), 'POS', 'DEVOLUCION', true,
+         r.fecha_devolucion, COALESCE(r.store_id, v.store_id), 'RETURN',
+         COALESCE(r.ticket_id_original, r.order_id_original), r.ticket_line_id_original, r.return_id,
+         COALESCE(r.customer_id, v.customer_id), COALESCE(r.product_id, v.product_id),
+         COALESCE(v.descripcion_producto, m_desc), COALESCE(v.categoria, m_cat), COALESCE(v.subcategoria, m_sub),
+         r.cantidad_devuelta, v.precio_unitario, CAST(NULL AS DOUBLE), CAST(NULL AS DECIMAL(18,4)),
+         r.importe_reembolsado, r.moneda, m_cost, r.estado_devolucion, CAST(NULL AS VARCHAR),
+         {_reason('r.motivo_devolucion_raw')}, CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR), m_pid IS NOT NULL, m_estado
+  FROM silver_devoluciones_tienda r LEFT JOIN silver_ventas_pos v ON r.ticket_line_id_original = v.ticket_line_id
+  LEFT JOIN p ON COALESCE(r.product_id, v.product_id) = m_pid
+),
+m AS (SELECT * FROM pos UNION ALL SELECT * FROM onl UNION ALL SELECT * FROM ron UNION ALL SELECT * FROM rst),
+f AS (
+  SELECT m.*, c_id IS NOT NULL AS flag_customer_in_crm,
+         CAST(ROUND(coste_unitario * cantidad_abs, 4) AS DECIMAL(18,4)) AS coste_total
+  FROM m LEFT JOIN c ON m.customer_id = c_id
+)
+SELECT source_system, source_file, canal_origen, canal_movimiento, tipo_movimiento, es_devolucion, fecha_movimiento,
+       store_id, doc_tipo, doc_id, line_id, return_id, customer_id, product_id, descripcion_producto, categoria,
+       subcategoria, cantidad_abs, precio_unitario, descuento_pct, descuento_importe, importe_abs, moneda,
+       coste_unitario, estado_pedido, origen, motivo_devolucion_norm, caja_id, cajero_id, flag_customer_in_crm,
+       in_master AS flag_product_in_master, m_estado AS estado_producto_master,
+       CASE WHEN es_devolucion THEN -cantidad_abs ELSE cantidad_abs END AS cantidad_signed,
+       CASE WHEN es_devolucion THEN -importe_abs ELSE importe_abs END AS importe_signed,
+       coste_total,
+       CASE WHEN tipo_movimiento = 'VENTA' THEN CAST(importe_abs - coste_total AS DECIMAL(18,4))
+            ELSE CAST(0 AS DECIMAL(18,4)) END AS margen_bruto,
+       fecha_movimiento IS NOT NULL AS flag_fecha_parseada, importe_abs IS NOT NULL AS flag_importe_parseado
+FROM f
+"""
