@@ -8,7 +8,7 @@ per-row Python), and, for master tables, keeps one row per cleaned key.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,23 @@ RULES: dict[str, Callable[[str], Column]] = {
     "raw": F.col,
 }
 
+# The same rules as SQL text over a SQL expression, for one-call projections.
+RULES_SQL: dict[str, Callable[[str], str]] = {
+    "id": C.clean_id_sql,
+    "text": C.clean_text_sql,
+    "money": C.parse_amount_sql,
+    "number": lambda x: f"CAST({C.parse_amount_sql(x)} AS DOUBLE)",
+    "int": lambda x: f"try_cast({C.parse_amount_sql(x)} AS INT)",
+    "bool": C.parse_bool_sql,
+    "date": lambda x: f"CAST({C.parse_timestamp_sql(x, cleaned=True)} AS DATE)",
+    "timestamp": lambda x: C.parse_timestamp_sql(x, cleaned=True),
+    "email": C.clean_email_sql,
+    "category": lambda x: V.lookup_sql(f"({C.match_key_sql(x)})", V.CATEGORIES),
+    "payment": lambda x: V.lookup_sql(f"({C.match_key_sql(x)})", V.PAYMENTS),
+    "tier": lambda x: V.lookup_sql(f"({C.match_key_sql(x)})", V.TIERS),
+    "raw": lambda x: x,
+}
+
 
 @dataclass(frozen=True)
 class Field:
@@ -61,7 +78,6 @@ class TableSpec:
     fields: Sequence[Field]
     key: str | None = None
     latest: str | None = None
-    source_file: str = field(default="")
 
     @property
     def columns(self) -> list[str]:
@@ -87,31 +103,29 @@ def project(df: DataFrame, spec: TableSpec) -> DataFrame:
 
     Date and time text is cleaned in a first projection and parsed in a second;
     the parser reads its input many times, and Catalyst keeps the two
-    projections apart rather than repeat the cleaning inside each read.
+    projections apart rather than repeat the cleaning inside each read. Each
+    projection is sent to Spark as one list of SQL expressions.
     """
-    parsed = {f.raw for f in spec.fields if f.rule in ("timestamp", "date")}
-    staged = spread(df).select(*[F.col(c) for c in df.columns], *[C.clean_text(c).alias(f"_ct_{c}") for c in sorted(parsed)])
-    out = []
+    parsed = sorted({f.raw for f in spec.fields if f.rule in ("timestamp", "date")})
+    staged = spread(df).selectExpr(
+        *[C.quote(c) for c in df.columns],
+        *[f"{C.clean_text_sql(C.quote(c))} AS {C.quote('_ct_' + c)}" for c in parsed],
+    )
+    exprs = []
     for f in spec.fields:
-        if f.rule == "timestamp":
-            expr = C.parse_timestamp(f"_ct_{f.raw}", cleaned=True)
-        elif f.rule == "date":
-            expr = C.parse_date(f"_ct_{f.raw}", cleaned=True)
-        else:
-            expr = RULES[f.rule](f.raw)
-        out.append(expr.alias(f.name))
-    return staged.select(*out)
+        source = C.quote(f"_ct_{f.raw}" if f.rule in ("timestamp", "date") else f.raw)
+        exprs.append(f"{RULES_SQL[f.rule](source)} AS {C.quote(f.name)}")
+    return staged.selectExpr(*exprs)
 
 
-def _preference(df: DataFrame, latest: str | None) -> Column:
+def _preference_sql(columns: list[str], latest: str | None) -> str:
     """Sort key whose minimum is the preferred row of a group."""
-    parts: list[Column] = []
+    parts: list[str] = []
     if latest:
-        ts = F.col(latest)
-        parts += [ts.isNull(), -F.unix_micros(ts)]
-    for c in df.columns:
-        parts += [F.col(c).isNull(), F.col(c)]
-    return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
+        parts += [f"{C.quote(latest)} IS NULL", f"-unix_micros({C.quote(latest)})"]
+    for c in columns:
+        parts += [f"{C.quote(c)} IS NULL", C.quote(c)]
+    return "named_struct(" + ", ".join(f"'k{i}', {p}" for i, p in enumerate(parts)) + ")"
 
 
 def keep_one_per_key(df: DataFrame, key: str, latest: str | None = None) -> DataFrame:
@@ -123,12 +137,12 @@ def keep_one_per_key(df: DataFrame, key: str, latest: str | None = None) -> Data
     """
     cols = df.columns
     others = [c for c in cols if c != key]
-    best = F.min_by(F.struct(*[F.col(c) for c in others]), _preference(df, latest))
+    payload = "named_struct(" + ", ".join(f"{C.lit(c)}, {C.quote(c)}" for c in others) + ")"
+    best = F.expr(f"min_by({payload}, {_preference_sql(cols, latest)})")
     # The key comes from the grouping column: a caller that needs only the keys
     # lets Catalyst prune the row choice away, leaving a one-column distinct.
-    picked = {c: F.col(f"_best.{c}").alias(c) for c in others}
-    picked[key] = F.col(key)
-    return df.groupBy(key).agg(best.alias("_best")).select(*[picked[c] for c in cols])
+    picked = [C.quote(key) if c == key else f"_best.{C.quote(c)} AS {C.quote(c)}" for c in cols]
+    return df.groupBy(key).agg(best.alias("_best")).selectExpr(*picked)
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -54,14 +54,3 @@ def label_mapping(df: DataFrame, column: str, mapper: Callable[[str], Column], l
     distinct value, after the count."""
     counts = df.groupBy(F.col(column).alias("raw_value")).agg(F.count(F.lit(1)).alias("n"))
     return counts.select("raw_value", mapper("raw_value").alias(label), "n")
-
-
-def distinct_values(frames: list[tuple[DataFrame, str]], keep_null: bool = False) -> DataFrame:
-    """Distinct raw values over several (table, column) pairs, as `raw_value`."""
-    parts = [df.select(F.col(c).alias("raw_value")) for df, c in frames]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    if not keep_null:
-        out = out.where(F.col("raw_value").isNotNull())
-    return out.distinct()

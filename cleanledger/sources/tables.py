@@ -67,10 +67,3 @@ def read_table(spark: SparkSession, name: str, root: str | None = None, fmt: str
     if root is None:
         return spark.table(name)
     return spark.read.format(fmt).load(table_path(root, name))
-
-
-def register_tables(spark: SparkSession, root: str, names: Sequence[str], fmt: str = "parquet") -> list[str]:
-    """Expose stored tables under their names as temporary views for SQL."""
-    for name in names:
-        read_table(spark, name, root, fmt).createOrReplaceTempView(name)
-    return list(names)
