@@ -61,14 +61,12 @@ def _master(products: DataFrame) -> DataFrame:
     )
 
 
-def _shape(values: dict[str, Column]) -> list[Column]:
-    """Movement columns in order; unspecified ones are typed nulls."""
+def _shape(values: dict[str, str]) -> list[str]:
+    """Movement columns in order as SQL expressions; unspecified ones are typed nulls."""
     out = []
     for name, dtype in MOVEMENT_SCHEMA:
-        expr = values.get(name)
-        out.append((F.lit(None) if expr is None else expr).cast(dtype).alias(name))
-    out += [F.col(h) for h in _MASTER_HIDDEN]
-    return out
+        out.append(f"CAST({values.get(name, 'NULL')} AS {dtype}) AS {name}")
+    return out + list(_MASTER_HIDDEN)
 
 
 def _needed(parent: DataFrame, key: str, child: DataFrame, child_key: str) -> DataFrame:
@@ -81,20 +79,20 @@ def pos_sales(pos: DataFrame, products: DataFrame, master: DataFrame | None = No
     """Till lines as movements; product attributes fall back to the master."""
     m = master if master is not None else _master(products)
     j = pos.join(m, pos["product_id"] == m["_m_pid"], "left")
-    return j.select(*_shape({
-        "source_system": F.lit("POS"), "source_file": F.lit("ventas_pos.csv"),
-        "canal_origen": F.lit("POS"), "canal_movimiento": F.lit("POS"),
-        "tipo_movimiento": F.lit(SALE), "es_devolucion": F.lit(False),
-        "fecha_movimiento": F.col("fecha_hora"), "store_id": F.col("store_id"), "doc_tipo": F.lit("TICKET"),
-        "doc_id": F.col("ticket_id"), "line_id": F.col("ticket_line_id"), "customer_id": F.col("customer_id"),
-        "product_id": F.col("product_id"),
-        "descripcion_producto": F.coalesce(F.col("descripcion_producto"), F.col("_m_desc")),
-        "categoria": F.coalesce(F.col("categoria"), F.col("_m_cat")),
-        "subcategoria": F.coalesce(F.col("subcategoria"), F.col("_m_sub")),
-        "cantidad_abs": F.col("cantidad"), "precio_unitario": F.col("precio_unitario"),
-        "descuento_pct": F.col("descuento_pct"), "descuento_importe": F.col("descuento_importe"),
-        "importe_abs": F.col("importe_linea"), "moneda": F.col("moneda"), "coste_unitario": F.col("_m_cost"),
-        "caja_id": F.col("caja_id"), "cajero_id": F.col("cajero_id"),
+    return j.selectExpr(*_shape({
+        "source_system": "'POS'", "source_file": "'ventas_pos.csv'",
+        "canal_origen": "'POS'", "canal_movimiento": "'POS'",
+        "tipo_movimiento": "'VENTA'", "es_devolucion": "false",
+        "fecha_movimiento": "fecha_hora", "store_id": "store_id", "doc_tipo": "'TICKET'",
+        "doc_id": "ticket_id", "line_id": "ticket_line_id", "customer_id": "customer_id",
+        "product_id": "product_id",
+        "descripcion_producto": "coalesce(descripcion_producto, _m_desc)",
+        "categoria": "coalesce(categoria, _m_cat)",
+        "subcategoria": "coalesce(subcategoria, _m_sub)",
+        "cantidad_abs": "cantidad", "precio_unitario": "precio_unitario",
+        "descuento_pct": "descuento_pct", "descuento_importe": "descuento_importe",
+        "importe_abs": "importe_linea", "moneda": "moneda", "coste_unitario": "_m_cost",
+        "caja_id": "caja_id", "cajero_id": "cajero_id",
     }))
 
 
@@ -109,20 +107,20 @@ def online_sales(lines: DataFrame, orders: DataFrame, products: DataFrame,
     )
     m = master if master is not None else _master(products)
     j = lines.join(o, lines["order_id"] == o["_o_id"], "left").join(m, F.col("product_id") == m["_m_pid"], "left")
-    return j.select(*_shape({
-        "source_system": F.lit("ECOM"), "source_file": F.lit("lineas_pedido.csv"),
-        "canal_origen": F.lit("ONLINE"), "canal_movimiento": F.lit("ONLINE"),
-        "tipo_movimiento": F.lit(SALE), "es_devolucion": F.lit(False),
-        "fecha_movimiento": F.col("_o_fecha"), "store_id": F.lit("ONLINE"), "doc_tipo": F.lit("ORDER"),
-        "doc_id": F.col("order_id"), "line_id": F.col("order_line_id"), "customer_id": F.col("_o_cust"),
-        "product_id": F.col("product_id"),
-        "descripcion_producto": F.coalesce(F.col("descripcion_producto"), F.col("_m_desc")),
-        "categoria": F.coalesce(F.col("categoria"), F.col("_m_cat")),
-        "subcategoria": F.coalesce(F.col("subcategoria"), F.col("_m_sub")),
-        "cantidad_abs": F.col("cantidad"), "precio_unitario": F.col("precio_unitario"),
-        "descuento_pct": F.col("descuento_pct"), "descuento_importe": F.col("descuento_importe"),
-        "importe_abs": F.col("importe_linea"), "moneda": F.col("_o_moneda"), "coste_unitario": F.col("_m_cost"),
-        "estado_pedido": F.col("_o_estado"), "origen": F.col("_o_origen"),
+    return j.selectExpr(*_shape({
+        "source_system": "'ECOM'", "source_file": "'lineas_pedido.csv'",
+        "canal_origen": "'ONLINE'", "canal_movimiento": "'ONLINE'",
+        "tipo_movimiento": "'VENTA'", "es_devolucion": "false",
+        "fecha_movimiento": "_o_fecha", "store_id": "'ONLINE'", "doc_tipo": "'ORDER'",
+        "doc_id": "order_id", "line_id": "order_line_id", "customer_id": "_o_cust",
+        "product_id": "product_id",
+        "descripcion_producto": "coalesce(descripcion_producto, _m_desc)",
+        "categoria": "coalesce(categoria, _m_cat)",
+        "subcategoria": "coalesce(subcategoria, _m_sub)",
+        "cantidad_abs": "cantidad", "precio_unitario": "precio_unitario",
+        "descuento_pct": "descuento_pct", "descuento_importe": "descuento_importe",
+        "importe_abs": "importe_linea", "moneda": "_o_moneda", "coste_unitario": "_m_cost",
+        "estado_pedido": "_o_estado", "origen": "_o_origen",
     }))
 
 
@@ -160,19 +158,19 @@ def online_returns(returns: DataFrame, lines: DataFrame, orders: DataFrame, prod
     )
     m = master if master is not None else _master(products)
     j = j.join(o, j["_doc"] == o["_o_id"], "left").join(m, j["_pid"] == m["_m_pid"], "left")
-    return j.select(*_shape({
-        "source_system": F.lit("ECOM"), "source_file": F.lit("devoluciones_online.csv"),
-        "canal_origen": F.lit("ONLINE"), "canal_movimiento": F.lit("ONLINE"),
-        "tipo_movimiento": F.lit(RETURN), "es_devolucion": F.lit(True),
-        "fecha_movimiento": F.col("fecha_devolucion"), "store_id": F.lit("ONLINE"), "doc_tipo": F.lit("RETURN"),
-        "doc_id": F.col("_doc"), "line_id": F.col("order_line_id"), "return_id": F.col("return_id"),
-        "customer_id": F.col("_o_cust"), "product_id": F.col("_pid"),
-        "descripcion_producto": F.coalesce(F.col("_l_desc"), F.col("_m_desc")),
-        "categoria": F.coalesce(F.col("_l_cat"), F.col("_m_cat")),
-        "subcategoria": F.coalesce(F.col("_l_sub"), F.col("_m_sub")),
-        "cantidad_abs": F.col("cantidad_devuelta"), "precio_unitario": F.col("_l_price"),
-        "importe_abs": F.col("importe_reembolsado"), "moneda": F.col("moneda"), "coste_unitario": F.col("_m_cost"),
-        "estado_pedido": F.col("estado_devolucion"), "motivo_devolucion_norm": F.col("_reason"),
+    return j.selectExpr(*_shape({
+        "source_system": "'ECOM'", "source_file": "'devoluciones_online.csv'",
+        "canal_origen": "'ONLINE'", "canal_movimiento": "'ONLINE'",
+        "tipo_movimiento": "'DEVOLUCION'", "es_devolucion": "true",
+        "fecha_movimiento": "fecha_devolucion", "store_id": "'ONLINE'", "doc_tipo": "'RETURN'",
+        "doc_id": "_doc", "line_id": "order_line_id", "return_id": "return_id",
+        "customer_id": "_o_cust", "product_id": "_pid",
+        "descripcion_producto": "coalesce(_l_desc, _m_desc)",
+        "categoria": "coalesce(_l_cat, _m_cat)",
+        "subcategoria": "coalesce(_l_sub, _m_sub)",
+        "cantidad_abs": "cantidad_devuelta", "precio_unitario": "_l_price",
+        "importe_abs": "importe_reembolsado", "moneda": "moneda", "coste_unitario": "_m_cost",
+        "estado_pedido": "estado_devolucion", "motivo_devolucion_norm": "_reason",
     }))
 
 
@@ -198,21 +196,21 @@ def store_returns(returns: DataFrame, pos: DataFrame, products: DataFrame, prefi
     j = j.withColumn("_pid", F.coalesce(F.col("product_id"), F.col("_v_pid")))
     m = master if master is not None else _master(products)
     j = j.join(m, j["_pid"] == m["_m_pid"], "left")
-    return j.select(*_shape({
-        "source_system": F.lit("POS"), "source_file": F.lit("devoluciones_tienda.csv"),
-        "canal_origen": F.coalesce(F.col("canal_origen_venta"), F.lit("POS")), "canal_movimiento": F.lit("POS"),
-        "tipo_movimiento": F.lit(RETURN), "es_devolucion": F.lit(True),
-        "fecha_movimiento": F.col("fecha_devolucion"),
-        "store_id": F.coalesce(F.col("store_id"), F.col("_v_store")), "doc_tipo": F.lit("RETURN"),
-        "doc_id": F.coalesce(F.col("ticket_id_original"), F.col("order_id_original")),
-        "line_id": F.col("ticket_line_id_original"), "return_id": F.col("return_id"),
-        "customer_id": F.coalesce(F.col("customer_id"), F.col("_v_cust")), "product_id": F.col("_pid"),
-        "descripcion_producto": F.coalesce(F.col("_v_desc"), F.col("_m_desc")),
-        "categoria": F.coalesce(F.col("_v_cat"), F.col("_m_cat")),
-        "subcategoria": F.coalesce(F.col("_v_sub"), F.col("_m_sub")),
-        "cantidad_abs": F.col("cantidad_devuelta"), "precio_unitario": F.col("_v_price"),
-        "importe_abs": F.col("importe_reembolsado"), "moneda": F.col("moneda"), "coste_unitario": F.col("_m_cost"),
-        "estado_pedido": F.col("estado_devolucion"), "motivo_devolucion_norm": F.col("_reason"),
+    return j.selectExpr(*_shape({
+        "source_system": "'POS'", "source_file": "'devoluciones_tienda.csv'",
+        "canal_origen": "coalesce(canal_origen_venta, 'POS')", "canal_movimiento": "'POS'",
+        "tipo_movimiento": "'DEVOLUCION'", "es_devolucion": "true",
+        "fecha_movimiento": "fecha_devolucion",
+        "store_id": "coalesce(store_id, _v_store)", "doc_tipo": "'RETURN'",
+        "doc_id": "coalesce(ticket_id_original, order_id_original)",
+        "line_id": "ticket_line_id_original", "return_id": "return_id",
+        "customer_id": "coalesce(customer_id, _v_cust)", "product_id": "_pid",
+        "descripcion_producto": "coalesce(_v_desc, _m_desc)",
+        "categoria": "coalesce(_v_cat, _m_cat)",
+        "subcategoria": "coalesce(_v_sub, _m_sub)",
+        "cantidad_abs": "cantidad_devuelta", "precio_unitario": "_v_price",
+        "importe_abs": "importe_reembolsado", "moneda": "moneda", "coste_unitario": "_m_cost",
+        "estado_pedido": "estado_devolucion", "motivo_devolucion_norm": "_reason",
     }))
 
 
