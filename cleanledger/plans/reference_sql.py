@@ -434,3 +434,72 @@ SELECT source_system, source_file, canal_origen, canal_movimiento, tipo_movimien
        fecha_movimiento IS NOT NULL AS flag_fecha_parseada, importe_abs IS NOT NULL AS flag_importe_parseado
 FROM f
 """
+
+
+# Date and time text: each numeric layout as a full-match shape and its
+# strptime format (two-digit years get the century added first, as 2000-2099),
+# then Spanish long dates.
+_NUMERIC_LAYOUTS = (
+    ("[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y-%m-%d %H:%M:%S"),
+    ("[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"),
+    ("[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%Y/%m/%d %H:%M:%S"),
+    ("[0-9]{4}/[0-9]{2}/[0-9]{2}", "%Y/%m/%d"),
+    ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}", "%d/%m/%Y %H:%M:%S"),
+    ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{2}:[0-9]{2}", "%d/%m/%Y %H:%M"),
+    ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%d/%m/%Y"),
+)
+_SHORT_YEAR_LAYOUTS = (
+    ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{2} [0-9]{2}:[0-9]{2}", "%d/%m/%Y %H:%M"),
+    ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}", "%d/%m/%Y"),
+)
+_MONTHS = ("enero", "febrero", "marzo", "abril", "mayo", "junio", "julio", "agosto", "septiembre", "setiembre",
+           "octubre", "noviembre", "diciembre")
+_MONTH_NUMBERS = ("01", "02", "03", "04", "05", "06", "07", "08", "09", "09", "10", "11", "12")
+
+
+def _long_date(t: str) -> str:
+    s = f"lower({t})"
+    for name, number in zip(_MONTHS, _MONTH_NUMBERS):
+        s = f"replace({s}, '{name}', '{number}')"
+    s = f"regexp_replace({s}, '^([0-9]{{1,2}}) de ([0-9]{{2}}) de ([0-9]{{4}})', '\\1/\\2/\\3')"
+    return (f"(CASE WHEN regexp_full_match({s}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({s}, '%d/%m/%Y %H:%M') "
+            f"WHEN regexp_full_match({s}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') THEN try_strptime({s}, '%d/%m/%Y') END)")
+
+
+def _fits_numeric(t: str) -> str:
+    shapes = [s for s, _ in _NUMERIC_LAYOUTS] + [s for s, _ in _SHORT_YEAR_LAYOUTS]
+    return "(" + " OR ".join(f"coalesce(regexp_full_match({t}, '{s}'), false)" for s in shapes) + ")"
+
+
+def _timestamp(x: str) -> str:
+    t = _clean_text(x)
+    branches = [f"WHEN regexp_full_match({t}, '{shape}') THEN try_strptime({t}, '{fmt}')"
+                for shape, fmt in _NUMERIC_LAYOUTS]
+    for shape, fmt in _SHORT_YEAR_LAYOUTS:
+        with_century = f"regexp_replace({t}, '^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{2}})', '\\1/\\2/20\\3')"
+        branches.append(f"WHEN regexp_full_match({t}, '{shape}') THEN try_strptime({with_century}, '{fmt}')")
+    return f"(CASE {' '.join(branches)} ELSE {_long_date(t)} END)"
+
+
+_TIMESTAMP_COLUMNS = {"ventas_pos": ("fecha_hora",), "pedidos": ("fecha_pedido", "ultima_actualizacion"),
+                      "crm": ("ultima_actualizacion",), "devoluciones_online": ("fecha_devolucion",),
+                      "devoluciones_tienda": ("fecha_devolucion",)}
+_DATE_COLUMNS = {"crm": ("fecha_alta_programa", "fecha_nacimiento", "fecha_baja"),
+                 "productos": ("fecha_alta_catalogo",), "tiendas": ("fecha_apertura",), "stock_diario": ("fecha",)}
+
+TIMESTAMP_VALUES_SQL = (
+    f"SELECT raw_value, {_timestamp('raw_value')} AS value FROM {_distinct_values(_TIMESTAMP_COLUMNS)}"
+)
+
+DATE_VALUES_SQL = (
+    f"SELECT raw_value, CAST({_timestamp('raw_value')} AS DATE) AS value FROM {_distinct_values(_DATE_COLUMNS)}"
+)
+
+_ALL_DATE_COLUMNS = {t: tuple(dict.fromkeys(_TIMESTAMP_COLUMNS.get(t, ()) + _DATE_COLUMNS.get(t, ())))
+                     for t in dict.fromkeys(list(_TIMESTAMP_COLUMNS) + list(_DATE_COLUMNS))}
+
+LONG_DATE_VALUES_SQL = (
+    f"SELECT raw_value, {_long_date(_clean_text('raw_value'))} AS value "
+    f"FROM {_distinct_values(_ALL_DATE_COLUMNS)} WHERE NOT {_fits_numeric(_clean_text('raw_value'))}"
+)
