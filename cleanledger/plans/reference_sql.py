@@ -503,3 +503,49 @@ LONG_DATE_VALUES_SQL = (
     f"SELECT raw_value, {_long_date(_clean_text('raw_value'))} AS value "
     f"FROM {_distinct_values(_ALL_DATE_COLUMNS)} WHERE NOT {_fits_numeric(_clean_text('raw_value'))}"
 )
+
+
+def _rule(rule: str, x: str) -> str:
+    from cleanledger.functions.vocab import CATEGORIES, PAYMENTS
+
+    return {
+        "id": lambda: f"upper({_clean_nulls(x)})",
+        "text": lambda: _clean_text(x),
+        "money": lambda: _amount(x),
+        "number": lambda: f"CAST({_amount(x)} AS DOUBLE)",
+        "int": lambda: f"TRY_CAST(trunc({_amount(x)}) AS INTEGER)",
+        "bool": lambda: _bool(x),
+        "date": lambda: f"CAST({_timestamp(x)} AS DATE)",
+        "timestamp": lambda: _timestamp(x),
+        "email": lambda: f"lower({_clean_text(x)})",
+        "category": lambda: _lookup(x, CATEGORIES),
+        "payment": lambda: _lookup(x, PAYMENTS),
+        "tier": lambda: _lookup(x, TIERS),
+        "raw": lambda: x,
+    }[rule]()
+
+
+def _conformed(name: str) -> str:
+    """A typed, cleaned table; master tables keep one row per key by row_number."""
+    from cleanledger.plans.retail_tables import SPECS
+
+    spec = SPECS[name]
+    cols = ", ".join(f"{_rule(f.rule, f.raw)} AS {f.name}" for f in spec.fields)
+    typed = f"SELECT {cols} FROM {name}"
+    if not spec.key:
+        return typed
+    order = ([f"{spec.latest} DESC NULLS LAST"] if spec.latest else []) + [f"{c} ASC NULLS LAST" for c in spec.columns]
+    names = ", ".join(spec.columns)
+    return (f"SELECT {names} FROM (SELECT *, row_number() OVER (PARTITION BY {spec.key} ORDER BY {', '.join(order)}) "
+            f"AS rn FROM ({typed})) WHERE rn = 1")
+
+
+CUSTOMERS_SQL = _conformed("crm")
+PRODUCTS_SQL = _conformed("productos")
+STORES_SQL = _conformed("tiendas")
+ORDERS_SQL = _conformed("pedidos")
+ORDER_LINES_SQL = _conformed("lineas_pedido")
+POS_LINES_SQL = _conformed("ventas_pos")
+ONLINE_RETURNS_SQL = _conformed("devoluciones_online")
+STORE_RETURNS_SQL = _conformed("devoluciones_tienda")
+STOCK_SQL = _conformed("stock_diario")
