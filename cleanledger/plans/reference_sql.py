@@ -549,3 +549,54 @@ POS_LINES_SQL = _conformed("ventas_pos")
 ONLINE_RETURNS_SQL = _conformed("devoluciones_online")
 STORE_RETURNS_SQL = _conformed("devoluciones_tienda")
 STOCK_SQL = _conformed("stock_diario")
+
+
+# The whole fact from the landed tables: the conformed tables as CTEs feeding
+# the fact assembly above.
+_SILVER_CTES = ", ".join(
+    f"silver_{n} AS ({_conformed(n)})"
+    for n in ("crm", "productos", "pedidos", "lineas_pedido", "ventas_pos", "devoluciones_online", "devoluciones_tienda")
+)
+FACT_SQL = "WITH " + _SILVER_CTES + ", " + FACT_FROM_SILVER_SQL.strip()[len("WITH "):]
+
+_MOVEMENT_COLUMNS = ("source_system, source_file, canal_origen, canal_movimiento, tipo_movimiento, es_devolucion, "
+                     "fecha_movimiento, store_id, doc_tipo, doc_id, line_id, return_id, customer_id, product_id, "
+                     "descripcion_producto, categoria, subcategoria, cantidad_abs, precio_unitario, descuento_pct, "
+                     "descuento_importe, importe_abs, moneda, coste_unitario, estado_pedido, origen, "
+                     "motivo_devolucion_norm, caja_id, cajero_id")
+
+
+def _movements_of(source_file: str) -> str:
+    return f"SELECT {_MOVEMENT_COLUMNS} FROM ({FACT_SQL}) WHERE source_file = '{source_file}'"
+
+
+POS_SALE_MOVEMENTS_SQL = _movements_of("ventas_pos.csv")
+ONLINE_SALE_MOVEMENTS_SQL = _movements_of("lineas_pedido.csv")
+ONLINE_RETURN_MOVEMENTS_SQL = _movements_of("devoluciones_online.csv")
+STORE_RETURN_MOVEMENTS_SQL = _movements_of("devoluciones_tienda.csv")
+
+FACT_IDS_SQL = f"""
+SELECT 'F' || lpad(CAST(row_number() OVER (ORDER BY source_file NULLS FIRST, doc_id NULLS FIRST,
+                                           line_id NULLS FIRST, return_id NULLS FIRST) AS VARCHAR), 6, '0') AS fact_id,
+       source_file, doc_id, line_id, return_id
+FROM ({FACT_SQL})
+"""
+
+ANCHOR_SQL = f"SELECT MAX(fecha_movimiento) AS anchor FROM ({FACT_SQL})"
+
+
+def over_landed_fact(query_over_fact: str) -> str:
+    """A query written over a `fact` view, restated over the landed tables."""
+    body = query_over_fact.strip()
+    if body.upper().startswith("WITH "):
+        return f"WITH fact AS ({FACT_SQL}), {body[len('WITH '):]}"
+    return f"WITH fact AS ({FACT_SQL}) {body}"
+
+
+HEADLINE_SQL = over_landed_fact(HEADLINE_OVER_FACT_SQL)
+CHANNELS_SQL = over_landed_fact(CHANNELS_OVER_FACT_SQL)
+QUALITY_RESIDUE_SQL = over_landed_fact(QUALITY_RESIDUE_OVER_FACT_SQL)
+CUSTOMER_FEATURES_SQL = over_landed_fact(CUSTOMER_FEATURES_OVER_FACT_SQL)
+DOMINANT_CHANNEL_SQL = over_landed_fact(DOMINANT_CHANNEL_OVER_FACT_SQL)
+PREFERRED_CATEGORY_SQL = over_landed_fact(PREFERRED_CATEGORY_OVER_FACT_SQL)
+MONTH_CHANNEL_MEASURES_SQL = over_landed_fact(MONTH_CHANNEL_MEASURES_OVER_FACT_SQL)
