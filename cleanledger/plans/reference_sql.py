@@ -600,3 +600,116 @@ CUSTOMER_FEATURES_SQL = over_landed_fact(CUSTOMER_FEATURES_OVER_FACT_SQL)
 DOMINANT_CHANNEL_SQL = over_landed_fact(DOMINANT_CHANNEL_OVER_FACT_SQL)
 PREFERRED_CATEGORY_SQL = over_landed_fact(PREFERRED_CATEGORY_OVER_FACT_SQL)
 MONTH_CHANNEL_MEASURES_SQL = over_landed_fact(MONTH_CHANNEL_MEASURES_OVER_FACT_SQL)
+
+
+# Scores from the customer features (view `feats`), then queries over `score`.
+SCORE_OVER_FEATURES_SQL = """
+WITH m AS (SELECT MAX(gasto_total) AS g, MAX(frecuencia) AS f, MAX(recencia_dias) AS r FROM feats),
+n AS (
+  SELECT feats.*,
+         CASE WHEN m.g > 0 THEN gasto_total / m.g ELSE 0.0 END AS gasto_norm,
+         CASE WHEN m.f > 0 THEN CAST(frecuencia AS DOUBLE) / m.f ELSE 0.0 END AS frecuencia_norm,
+         CASE WHEN m.r > 0 THEN 1.0 - CAST(recencia_dias AS DOUBLE) / m.r ELSE 1.0 END AS recencia_norm,
+         greatest(0.0, 1.0 - tasa_devolucion_cliente) AS dev_norm
+  FROM feats, m
+),
+s AS (
+  SELECT *, CAST(round(100.0 * (0.4 * gasto_norm + 0.3 * frecuencia_norm + 0.2 * recencia_norm + 0.1 * dev_norm))
+                 AS INTEGER) AS score
+  FROM n
+)
+SELECT *, (recencia_dias > 120 AND score < 40) AS riesgo_fuga FROM s
+"""
+
+
+def over_landed_score(query_over_score: str) -> str:
+    """A query over `score` (and `fact`), restated over the landed tables."""
+    body = query_over_score.strip()
+    ctes = (f"fact AS ({FACT_SQL}), feats AS ({CUSTOMER_FEATURES_OVER_FACT_SQL.strip()}), "
+            f"score AS ({SCORE_OVER_FEATURES_SQL.strip()})")
+    if body.upper().startswith("WITH "):
+        return f"WITH {ctes}, {body[len('WITH '):]}"
+    return f"WITH {ctes} {body}"
+
+
+CUSTOMER_SCORE_SQL = over_landed_score("SELECT * FROM score")
+SCORE_SUMMARY_SQL = over_landed_score("""
+SELECT CAST(COUNT(*) AS BIGINT) AS clientes_con_score,
+       CAST(SUM(CASE WHEN riesgo_fuga THEN 1 ELSE 0 END) AS BIGINT) AS clientes_riesgo_fuga,
+       CAST(ROUND(AVG(CAST(score AS DECIMAL(20,0))), 1) AS DOUBLE) AS score_medio
+FROM score
+""")
+AT_RISK_COUNT_SQL = over_landed_score(
+    "SELECT CAST(SUM(CASE WHEN riesgo_fuga THEN 1 ELSE 0 END) AS BIGINT) AS clientes_riesgo_fuga FROM score")
+REACTIVATION_SQL = over_landed_score("""
+SELECT customer_id, score, recencia_dias, gasto_total, tasa_devolucion_cliente FROM score WHERE riesgo_fuga
+ORDER BY score ASC, recencia_dias DESC, customer_id ASC LIMIT 25
+""")
+TIES_SQL = over_landed_score("""
+SELECT customer_id, score, recencia_dias, gasto_total, CAST(rk AS INTEGER) AS rank FROM (
+  SELECT *, rank() OVER (ORDER BY score ASC, recencia_dias DESC, gasto_total DESC) AS rk FROM score WHERE riesgo_fuga
+) WHERE rk <= 25
+""")
+GOVERNED_MEASURES_SQL = over_landed_score("""
+SELECT CAST(v AS DOUBLE) AS ventas_netas, CAST(d AS DOUBLE) AS importe_devoluciones,
+       CAST(d AS DOUBLE) / NULLIF(CAST(v AS DOUBLE), 0) AS tasa_devolucion, CAST(m AS DOUBLE) AS margen_bruto,
+       CAST(m AS DOUBLE) / NULLIF(CAST(v AS DOUBLE), 0) AS margen_pct,
+       (SELECT CAST(COUNT(DISTINCT CASE WHEN riesgo_fuga THEN customer_id END) AS BIGINT) FROM score)
+         AS clientes_en_riesgo,
+       CAST(v AS DOUBLE) / NULLIF(docs, 0) AS ticket_medio, CAST(u AS DOUBLE) AS unidades_vendidas
+FROM (
+  SELECT SUM(CASE WHEN tipo_movimiento = 'VENTA' THEN importe_abs END) AS v,
+         SUM(CASE WHEN tipo_movimiento = 'DEVOLUCION' THEN importe_abs END) AS d,
+         SUM(CASE WHEN tipo_movimiento = 'VENTA' THEN margen_bruto END) AS m,
+         SUM(CASE WHEN tipo_movimiento = 'VENTA' THEN cantidad_abs END) AS u,
+         COUNT(DISTINCT CASE WHEN tipo_movimiento = 'VENTA' THEN doc_id END)
+           + MAX(CASE WHEN tipo_movimiento = 'VENTA' AND doc_id IS NULL THEN 1 ELSE 0 END) AS docs
+  FROM fact
+)
+""")
+KPIS_SQL = over_landed_score("""
+SELECT CAST(v AS DOUBLE) AS ventas_netas, CAST(m AS DOUBLE) AS margen_bruto,
+       CAST(d AS DOUBLE) / NULLIF(CAST(v AS DOUBLE), 0) AS tasa_devolucion,
+       (SELECT CAST(COUNT(DISTINCT CASE WHEN riesgo_fuga THEN customer_id END) AS BIGINT) FROM score)
+         AS clientes_en_riesgo
+FROM (SELECT SUM(CASE WHEN tipo_movimiento = 'VENTA' THEN importe_abs END) AS v,
+             SUM(CASE WHEN tipo_movimiento = 'DEVOLUCION' THEN importe_abs END) AS d,
+             SUM(CASE WHEN tipo_movimiento = 'VENTA' THEN margen_bruto END) AS m FROM fact)
+""")
+CAMPAIGN_STATUS_SQL = over_landed_score("""
+SELECT s.customer_id, COALESCE(c.n, 0) > 0 AS en_campania, CAST(COALESCE(c.n, 0) AS BIGINT) AS n_enrolments
+FROM score s LEFT JOIN (SELECT customer_id, COUNT(*) AS n FROM campania_reactivacion GROUP BY customer_id) c
+  ON s.customer_id = c.customer_id
+WHERE s.riesgo_fuga
+""")
+
+CATEGORY_RETURNS_SQL = over_landed_fact("""
+SELECT categoria,
+       CAST(ROUND(SUM(CASE WHEN tipo_movimiento = 'VENTA' THEN importe_abs ELSE 0 END), 2) AS DOUBLE) AS ventas,
+       CAST(ROUND(SUM(CASE WHEN tipo_movimiento = 'DEVOLUCION' THEN importe_abs ELSE 0 END), 2) AS DOUBLE)
+         AS devoluciones,
+       CAST(ROUND(SUM(CASE WHEN tipo_movimiento = 'DEVOLUCION' THEN importe_abs ELSE 0 END)
+            / NULLIF(SUM(CASE WHEN tipo_movimiento = 'VENTA' THEN importe_abs ELSE 0 END), 0), 4) AS DOUBLE)
+         AS tasa_devolucion
+FROM fact WHERE categoria IS NOT NULL GROUP BY categoria
+""")
+ORPHANS_SQL = over_landed_fact("""
+SELECT source_file, CAST(COUNT(*) AS BIGINT) AS n_rows,
+       CAST(SUM(CASE WHEN customer_id IS NOT NULL AND NOT flag_customer_in_crm THEN 1 ELSE 0 END) AS BIGINT)
+         AS rows_customer_orphan,
+       CAST(SUM(CASE WHEN customer_id IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS rows_anonymous,
+       CAST(SUM(CASE WHEN NOT flag_product_in_master THEN 1 ELSE 0 END) AS BIGINT) AS rows_product_orphan,
+       CAST(COUNT(DISTINCT CASE WHEN customer_id IS NOT NULL AND NOT flag_customer_in_crm THEN customer_id END)
+            AS BIGINT) AS distinct_customer_orphans,
+       CAST(COUNT(DISTINCT CASE WHEN NOT flag_product_in_master THEN product_id END) AS BIGINT)
+         AS distinct_product_orphans
+FROM fact GROUP BY source_file
+""")
+RETURN_REASONS_SQL = over_landed_fact("""
+SELECT motivo_devolucion_norm, canal_movimiento, CAST(COUNT(*) AS BIGINT) AS n_devoluciones,
+       CAST(SUM(importe_abs) AS DOUBLE) AS importe,
+       CAST(SUM(importe_abs) AS DOUBLE)
+         / NULLIF(CAST((SELECT SUM(importe_abs) FROM fact WHERE tipo_movimiento = 'DEVOLUCION') AS DOUBLE), 0)
+         AS share
+FROM fact WHERE tipo_movimiento = 'DEVOLUCION' GROUP BY motivo_devolucion_norm, canal_movimiento
+""")
