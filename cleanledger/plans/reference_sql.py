@@ -713,3 +713,137 @@ SELECT motivo_devolucion_norm, canal_movimiento, CAST(COUNT(*) AS BIGINT) AS n_d
          AS share
 FROM fact WHERE tipo_movimiento = 'DEVOLUCION' GROUP BY motivo_devolucion_norm, canal_movimiento
 """)
+
+
+STORE_SALES_SQL = over_landed_fact(f"""
+SELECT g.store_id, st.nombre_tienda, st.region, CAST(v AS DOUBLE) AS ventas, CAST(d AS DOUBLE) AS devoluciones,
+       CAST(d AS DOUBLE) / NULLIF(CAST(v AS DOUBLE), 0) AS tasa_devolucion, n_tickets
+FROM (SELECT store_id,
+             COALESCE(SUM(CASE WHEN tipo_movimiento = 'VENTA' THEN importe_abs END), 0) AS v,
+             COALESCE(SUM(CASE WHEN tipo_movimiento = 'DEVOLUCION' THEN importe_abs END), 0) AS d,
+             CAST(COUNT(DISTINCT CASE WHEN tipo_movimiento = 'VENTA' THEN doc_id END) AS BIGINT) AS n_tickets
+      FROM fact WHERE canal_movimiento = 'POS' GROUP BY store_id) g
+LEFT JOIN ({_conformed("tiendas")}) st ON g.store_id = st.store_id
+""")
+
+_PRODUCT_FEATURES_OVER_FACT = f"""
+WITH risk AS (
+  SELECT product_id,
+         SUM(CASE WHEN stock_cierre IS NOT NULL AND stock_minimo IS NOT NULL AND stock_cierre < stock_minimo
+                  THEN 1 ELSE 0 END) / COUNT(*) AS riesgo_rotura_stock,
+         AVG(CAST(stock_cierre AS DOUBLE)) AS stock_medio
+  FROM ({_conformed("stock_diario")}) WHERE product_id IS NOT NULL GROUP BY product_id
+),
+g AS (
+  SELECT product_id, descripcion_producto, categoria, subcategoria,
+         COALESCE(SUM(CASE WHEN tipo_movimiento = 'VENTA' THEN importe_abs END), 0) AS v,
+         COALESCE(SUM(CASE WHEN tipo_movimiento = 'VENTA' THEN margen_bruto END), 0) AS m,
+         COALESCE(SUM(CASE WHEN tipo_movimiento = 'DEVOLUCION' THEN importe_abs END), 0) AS d,
+         COALESCE(SUM(CASE WHEN tipo_movimiento = 'VENTA' THEN cantidad_abs END), 0) AS u
+  FROM fact GROUP BY product_id, descripcion_producto, categoria, subcategoria
+)
+SELECT g.product_id, descripcion_producto, categoria, subcategoria, CAST(v AS DOUBLE) AS ventas,
+       CAST(m AS DOUBLE) AS margen_bruto, CAST(d AS DOUBLE) AS devoluciones, CAST(u AS DOUBLE) AS unidades_vendidas,
+       CASE WHEN v > 0 THEN CAST(d AS DOUBLE) / CAST(v AS DOUBLE) ELSE 0.0 END AS tasa_devolucion_producto,
+       risk.riesgo_rotura_stock, risk.stock_medio
+FROM g LEFT JOIN risk ON g.product_id = risk.product_id
+"""
+PRODUCT_FEATURES_SQL = over_landed_fact(_PRODUCT_FEATURES_OVER_FACT)
+CATEGORY_MARGIN_SQL = f"""
+WITH pf AS ({PRODUCT_FEATURES_SQL})
+SELECT categoria,
+       CAST(ROUND(SUM(CAST(ventas AS DECIMAL(24,4))), 2) AS DOUBLE) AS ventas,
+       CAST(ROUND(SUM(CAST(margen_bruto AS DECIMAL(24,4))), 2) AS DOUBLE) AS margen,
+       CAST(ROUND(SUM(CAST(devoluciones AS DECIMAL(24,4))), 2) AS DOUBLE) AS devoluciones,
+       CAST(ROUND(SUM(CAST(devoluciones AS DECIMAL(24,4))) / NULLIF(SUM(CAST(ventas AS DECIMAL(24,4))), 0), 4)
+            AS DOUBLE) AS tasa_devolucion
+FROM pf GROUP BY categoria
+"""
+
+_OFFER = ("CASE categoria_preferida WHEN 'Muebles' THEN '10% en montaje y envio premium' "
+          "WHEN 'Iluminacion' THEN 'Pack iluminacion con envio gratuito' "
+          "WHEN 'Textil hogar' THEN 'Renovacion textil con descuento VIP' "
+          "ELSE 'Campania de reactivacion personalizada' END")
+
+SUGGEST_OFFERS_SQL = over_landed_score(f"""
+WITH pref AS ({PREFERRED_CATEGORY_OVER_FACT_SQL.strip()})
+SELECT s.customer_id, pref.categoria_preferida, {_OFFER} AS oferta_sugerida
+FROM score s LEFT JOIN pref ON s.customer_id = pref.customer_id WHERE s.riesgo_fuga
+""")
+
+CUSTOMER_360_SQL = over_landed_score(f"""
+SELECT c.customer_id, {_tier('c.tier_fidelizacion_raw')} AS tier, c.consentimiento_marketing, c.email,
+       s.gasto_total, s.frecuencia, s.recencia_dias, s.score, s.riesgo_fuga,
+       c.customer_id IN (SELECT customer_id FROM campania_reactivacion) AS en_campania
+FROM ({_conformed("crm")}) c LEFT JOIN score s ON c.customer_id = s.customer_id
+WHERE c.customer_id IS NOT NULL
+""")
+
+_EXAMPLES = ", ".join(f"('{k}', '{label}')" for label, keys in TIERS.items() for k in keys)
+
+
+def _nearest_label(x: str) -> str:
+    """Subquery giving (distance, label) of the nearest tier example to x's key."""
+    return f"""(
+  SELECT {{'distance': MIN(levenshtein(k, key)), 'label': arg_min(label, (levenshtein(k, key), label))}}
+  FROM (SELECT {_match_key(x)} AS key), (VALUES {_EXAMPLES}) e(k, label) WHERE key IS NOT NULL
+)"""
+
+
+CLASSIFY_LABELS_SQL = f"""
+SELECT raw_value, CAST(nl.distance AS INTEGER) AS distance,
+       CASE WHEN nl.distance <= 2 THEN nl.label END AS label
+FROM (SELECT raw_value, {_nearest_label('raw_value')} AS nl
+      FROM (SELECT DISTINCT tier_fidelizacion AS raw_value FROM crm WHERE tier_fidelizacion IS NOT NULL))
+"""
+
+CLASSIFY_TIERS_SQL = f"""
+SELECT customer_id, tier_fidelizacion_raw, ai AS tier_fidelizacion_ai,
+       COALESCE(ai, {_tier('tier_fidelizacion_raw')}) AS tier_fidelizacion
+FROM (SELECT c.*, CASE WHEN nl.distance <= 2 THEN nl.label END AS ai
+      FROM (SELECT c0.*, {_nearest_label('c0.tier_fidelizacion_raw')} AS nl FROM ({_conformed("crm")}) c0) c)
+"""
+
+RISK_LIST_SQL = over_landed_score(f"""
+WITH top AS (
+  SELECT * FROM (SELECT *, rank() OVER (ORDER BY score ASC, recencia_dias DESC, gasto_total DESC) AS rk
+                 FROM score WHERE riesgo_fuga AND customer_id IN (SELECT customer_id FROM fact))
+  WHERE rk <= 25
+),
+dom AS ({DOMINANT_CHANNEL_OVER_FACT_SQL.strip()}),
+pref AS ({PREFERRED_CATEGORY_OVER_FACT_SQL.strip()})
+SELECT top.customer_id, dom.canal, top.score, top.recencia_dias, top.gasto_total, top.tasa_devolucion_cliente,
+       pref.categoria_preferida
+FROM top LEFT JOIN dom ON top.customer_id = dom.customer_id LEFT JOIN pref ON top.customer_id = pref.customer_id
+""")
+
+ACTIONABLE_SQL = f"""
+SELECT customer_id, canal, score, recencia_dias, gasto_total, tasa_devolucion_cliente,
+       NULLIF(categoria_preferida, '') AS categoria_preferida
+FROM ({RISK_LIST_SQL})
+WHERE customer_id IS NOT NULL AND customer_id <> '' AND canal IN ('POS', 'ONLINE')
+  AND score IS NOT NULL AND recencia_dias IS NOT NULL AND isfinite(gasto_total) AND isfinite(tasa_devolucion_cliente)
+"""
+
+CHURN_TUNING_SQL = over_landed_score(f"""
+WITH pop AS (
+  SELECT s.recencia_dias, s.score, c.fecha_baja IS NOT NULL AS left_programme
+  FROM score s JOIN ({_conformed("crm")}) c ON s.customer_id = c.customer_id
+),
+grid AS (SELECT * FROM (VALUES (60), (90), (120), (150), (180), (240), (365)) r(rt),
+                       (VALUES (20), (25), (30), (35), (40), (45), (50), (60)) s(st)),
+c AS (
+  SELECT rt, st,
+         SUM(CASE WHEN p AND left_programme THEN 1 ELSE 0 END) AS tp,
+         SUM(CASE WHEN p AND NOT left_programme THEN 1 ELSE 0 END) AS fp,
+         SUM(CASE WHEN NOT p AND left_programme THEN 1 ELSE 0 END) AS fn,
+         SUM(CASE WHEN NOT p AND NOT left_programme THEN 1 ELSE 0 END) AS tn
+  FROM (SELECT rt, st, left_programme, COALESCE(recencia_dias > rt AND score < st, false) AS p FROM grid, pop)
+  GROUP BY rt, st
+),
+f AS (SELECT *, CASE WHEN 2 * tp + fp + fn > 0 THEN 2.0 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1 FROM c)
+SELECT CAST(rt AS INTEGER) AS recency_threshold, CAST(st AS INTEGER) AS score_threshold,
+       CAST(tp AS BIGINT) AS tp, CAST(fp AS BIGINT) AS fp, CAST(fn AS BIGINT) AS fn, CAST(tn AS BIGINT) AS tn, f1,
+       row_number() OVER (ORDER BY f1 DESC, rt ASC, st ASC) = 1 AS best
+FROM f
+""")
