@@ -9,7 +9,6 @@ import duckdb
 import pytest
 
 from cleanledger.operators.fact import FACT_COLUMNS
-from cleanledger.plans import queries as Q
 from cleanledger.plans import reference_sql as R
 from cleanledger.plans.gold import gold
 from cleanledger.plans.retail_tables import Silver
