@@ -4,9 +4,10 @@
 Instead, rows are range-partitioned on the sort key (Spark samples the
 boundaries), sorted within each partition, and numbered locally from
 `monotonically_increasing_id`, whose low 33 bits are the position inside the
-partition. The numbered rows are checkpointed, so the partition assignment is
-frozen; then a per-partition count (one row per partition) gives each
-partition its offset, which is broadcast back. A random salt is the last sort
+partition (AQE may merge adjacent ranges, which keeps the order). The
+numbered rows are checkpointed, so the partition assignment is frozen; then a
+per-partition count (one row per partition) gives each partition its offset,
+which is broadcast back. A random salt is the last sort
 column, so even a huge group of rows tied on the whole key is spread over many
 partitions; tied rows are interchangeable, so any order among them is correct.
 """
@@ -21,26 +22,6 @@ from pyspark.sql import functions as F
 from cleanledger.sources.tables import ensure_checkpoint_dir
 
 _LOW_BITS = (1 << 33) - 1
-# Upper bound on range partitions, as a multiple of the shuffle setting, in
-# case the optimizer's size estimate is inflated (joins without statistics).
-_MAX_FACTOR = 64
-
-
-def range_partitions(df: DataFrame) -> int:
-    """Partitions so each holds about one advisory partition size of data.
-
-    Uses the optimizer's size estimate (exact for stored tables) and AQE's
-    advisory partition size; never fewer than spark.sql.shuffle.partitions.
-    """
-    spark = df.sparkSession
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    jvm = spark.sparkContext._jvm
-    advisory = jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(
-        spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
-    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    size = estimate if isinstance(estimate, int) else int(estimate.toString())
-    wanted = -(-size // max(int(advisory), 1))
-    return int(max(base, min(wanted, base * _MAX_FACTOR)))
 
 
 def number_rows(
@@ -61,11 +42,14 @@ def number_rows(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or range_partitions(df)
     keys = [F.col(c).asc_nulls_first() for c in order_by] + [F.col("_salt").asc()]
+    salted = df.withColumn("_salt", F.rand(seed))
+    # Without an explicit count the range exchange starts from the session's
+    # shuffle partitions and AQE merges adjacent small ranges, which keeps the
+    # global order; a given count is used as is.
+    ranged = salted.repartitionByRange(partitions, *keys) if partitions else salted.repartitionByRange(*keys)
     local = (
-        df.withColumn("_salt", F.rand(seed))
-        .repartitionByRange(n, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
