@@ -95,3 +95,30 @@ def test_pos_stream_resumes_without_duplicates(spark, sf0001):
     expected = Q.conform_pos_lines(spark, sf0001)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def test_returns_stream_rerun_adds_nothing(spark, sf0001):
+    from cleanledger.plans.retail_tables import Silver
+
+    base = tempfile.mkdtemp(prefix="returns-", dir="/tmp")
+    online, store = os.path.join(base, "online"), os.path.join(base, "store")
+    sink, ckpt = os.path.join(base, "sink"), os.path.join(base, "ckpt")
+    read_source(spark, sf0001, "devoluciones_online").write.parquet(online)
+    read_source(spark, sf0001, "devoluciones_tienda").write.parquet(store)
+    s = Silver(spark, sf0001)
+    args = (spark, online, store, s.lineas_pedido, s.pedidos, s.ventas_pos, s.productos, sink, ckpt)
+    jobs.returns_movements_stream(*args).awaitTermination()
+    first = jobs.read_movements_sink(spark, sink).count()
+    jobs.returns_movements_stream(*args).awaitTermination()
+    assert jobs.read_movements_sink(spark, sink).count() == first
+    expected = Q.movements_online_returns(spark, sf0001).unionByName(Q.movements_store_returns(spark, sf0001))
+    assert first == expected.count()
+
+
+def test_features_do_not_depend_on_partitioning(spark, sf0001):
+    from cleanledger.operators import features
+
+    fact = Q.fact_rows(spark, sf0001)
+    one = features.customer_features(fact.coalesce(1))
+    many = features.customer_features(fact.repartition(7, "doc_id"))
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
