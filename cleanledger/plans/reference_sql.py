@@ -847,3 +847,19 @@ SELECT CAST(rt AS INTEGER) AS recency_threshold, CAST(st AS INTEGER) AS score_th
        row_number() OVER (ORDER BY f1 DESC, rt ASC, st ASC) = 1 AS best
 FROM f
 """)
+
+
+# Layer and input jobs whose output is fixed by the landed tables.
+BRONZE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'bronze_{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, "
+    f"CAST({n + 2} AS INTEGER) AS column_count FROM {t}"
+    for t, n in _COLUMN_COUNTS.items() if t != "campania_reactivacion"
+)
+
+STORE_REGIONS_SQL = f"SELECT store_id, region FROM ({_conformed('tiendas')})"
+
+RAW_ONLINE_RETURNS_SQL = "SELECT " + ", ".join(
+    f"NULLIF({c}, '') AS {c}" for c in _SOURCE_COLUMNS["devoluciones_online"]) + " FROM devoluciones_online"
+
+RETURN_MOVEMENTS_SQL = (f"SELECT {_MOVEMENT_COLUMNS} FROM ({FACT_SQL}) "
+                        "WHERE source_file IN ('devoluciones_online.csv', 'devoluciones_tienda.csv')")
