@@ -863,3 +863,52 @@ RAW_ONLINE_RETURNS_SQL = "SELECT " + ", ".join(
 
 RETURN_MOVEMENTS_SQL = (f"SELECT {_MOVEMENT_COLUMNS} FROM ({FACT_SQL}) "
                         "WHERE source_file IN ('devoluciones_online.csv', 'devoluciones_tienda.csv')")
+
+
+# Single operators, as projections of the fact, score and measures above.
+_KEY = "source_file, doc_id, line_id, return_id"
+_RETURN_FILES = "('devoluciones_online.csv', 'devoluciones_tienda.csv')"
+_SALE_FILES = "('ventas_pos.csv', 'lineas_pedido.csv')"
+
+
+def _from_fact(columns: str, where: str = "true") -> str:
+    return f"SELECT {columns} FROM ({FACT_SQL}) WHERE {where}"
+
+
+SIGNED_MOVEMENTS_SQL = _from_fact(f"{_KEY}, tipo_movimiento, es_devolucion, cantidad_abs, importe_abs, "
+                                  "cantidad_signed, importe_signed")
+LINE_MARGIN_SQL = _from_fact(f"{_KEY}, tipo_movimiento, coste_unitario, cantidad_abs, coste_total, importe_abs, "
+                             "margen_bruto")
+PARSE_FLAGS_SQL = _from_fact(f"{_KEY}, fecha_movimiento, importe_abs, flag_fecha_parseada, flag_importe_parseado")
+INTEGRITY_FLAGS_SQL = _from_fact(f"{_KEY}, customer_id, product_id, flag_customer_in_crm, flag_product_in_master, "
+                                 "estado_producto_master")
+UNION_MOVEMENTS_SQL = _from_fact(_MOVEMENT_COLUMNS)
+PRODUCT_FALLBACK_SQL = _from_fact("source_file, line_id, product_id, descripcion_producto, categoria, subcategoria, "
+                                  "coste_unitario", f"source_file IN {_SALE_FILES}")
+ORDER_HEADER_SQL = _from_fact("doc_id, line_id, fecha_movimiento, customer_id, moneda, estado_pedido, origen",
+                              "source_file = 'lineas_pedido.csv'")
+RETURN_TO_SALE_SQL = _from_fact("source_file, return_id, line_id, precio_unitario, descripcion_producto, categoria, "
+                                "subcategoria", f"source_file IN {_RETURN_FILES}")
+RETURN_KEYS_SQL = _from_fact("source_file, return_id, doc_id, product_id, customer_id, store_id",
+                             f"source_file IN {_RETURN_FILES}")
+
+
+def _measure(column: str) -> str:
+    return f"SELECT {column} FROM ({GOVERNED_MEASURES_SQL})"
+
+
+NET_SALES_SQL = _measure("ventas_netas")
+RETURNS_AMOUNT_SQL = _measure("importe_devoluciones")
+RETURN_RATE_SQL = _measure("tasa_devolucion")
+GROSS_MARGIN_SQL = _measure("margen_bruto")
+MARGIN_PCT_SQL = _measure("margen_pct")
+AT_RISK_CUSTOMERS_SQL = _measure("clientes_en_riesgo")
+AVERAGE_BASKET_SQL = _measure("ticket_medio")
+UNITS_SOLD_SQL = _measure("unidades_vendidas")
+
+NORMALISED_FEATURES_SQL = over_landed_score(
+    "SELECT customer_id, gasto_norm, frecuencia_norm, recencia_norm, dev_norm FROM score")
+CHURN_FLAGS_SQL = over_landed_score("SELECT customer_id, recencia_dias, score, riesgo_fuga FROM score")
+ACTIVE_AT_RISK_SQL = over_landed_score(
+    "SELECT customer_id, score, recencia_dias FROM score "
+    "WHERE riesgo_fuga AND customer_id IN (SELECT customer_id FROM fact WHERE customer_id IS NOT NULL)")
