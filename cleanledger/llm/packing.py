@@ -12,7 +12,7 @@ side; a block wastes at most its last sequences.
 
 from __future__ import annotations
 
-import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -30,33 +30,45 @@ from cleanledger.sources.tables import scratch_root
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 BLOCK_PIECES = 250_000
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 20
+LATIN_END = "\u0250"  # below it, letters change case one by one
+# Letters, then signs; an apostrophe may belong to the letters after it.
+WORD = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
 
 
-class WordTokenizer:
-    """Token ids of whole texts, as little-endian 32-bit bytes.
+class WordTokenizer(dict):
+    """Token ids of words, as little-endian 32-bit bytes, learned when first asked for.
 
-    The vocabulary drops white space and no token crosses it, so a text's ids
-    are those of its space-separated parts in order. Ids of up to KNOWN_WORDS
-    parts are remembered.
+    The vocabulary drops white space, ignores case and splits letters from
+    signs. So a text's ids are those of its space-separated words in order, and
+    a word's are those of its lower-case letters and of the signs after them.
     """
 
     def __init__(self, spec: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        parts = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        words = set().union(*parts)
-        fresh = list(words - self.known.keys())
-        if len(self.known) + len(fresh) > KNOWN_WORDS:
-            self.known, fresh = {}, list(words)
-        for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
-            self.known[word] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
+        self.model = self.tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        ids = None
+        if (m := WORD.fullmatch(word)) and max(word) < LATIN_END:
+            stem, signs = m[1].lower(), m[2]
+            if stem.isalpha() and (signs or stem != word):
+                ids = self[stem] + self[signs]
+            elif stem == word and word.isascii():  # one unit, without anything to normalise
+                ids = array("I", [token.id for token in self.model.tokenize(word)]).tobytes()
+        if ids is None:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of a whole text. At most KNOWN_WORDS words stay known after it."""
+        ids = b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
+        if len(self) > KNOWN_WORDS:
+            self.clear()
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -78,7 +90,7 @@ def tokenized_pieces(
         encode = word_tokenizer(spec.value).encode
 
         def pieces(texts):
-            ids = [x + end for x in encode(texts)]
+            ids = [encode(t) + end for t in texts]
             return {
                 "pieces": [
                     [

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cleanledger.llm import packing
+from cleanledger.llm import packing, personal_data, pieces
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -25,3 +25,13 @@ def vocabulary(name: str) -> str:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's pieces and their places in sequences of at most 4096 tokens."""
     return packing.pack_documents(read(spark, base_dir, "documents"), vocabulary("word_bpe_49k.json"))
+
+
+def piece_round_trips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document encoded as SentencePiece ids and decoded again, as digests."""
+    return pieces.round_trip(read(spark, base_dir, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans."""
+    return personal_data.personal_data(read(spark, base_dir, "documents"))
