@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from cleanledger.llm.texts import map_texts
 
 MARK = "▁"  # how the model writes a space
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 20
 SHIFT = 22  # a symbol is a piece id, or the vocabulary size plus a code point
 NONE = np.iinfo(np.int64).max
 
@@ -52,10 +52,12 @@ class PieceCodec:
         letters = sorted((ord(s), i) for s, i in self.ids.items() if len(s) == 1)
         self.letter, self.letter_id = np.array(letters, np.int64).T
         self.widest = max(len(s) for s in self.ids if set(s) == {MARK})
+        self.decimal = np.array([str(i) for i in range(self.size)], object)
+        self.text_of = {str(i): s for s, i in self.ids.items()}
         self.known: dict[str, str] = {}
 
-    def merge(self, words: list[str]) -> list[list[int]]:
-        """The ids of words that hold no space mark but a leading one."""
+    def merge(self, words: list[str]) -> list[list[str]]:
+        """The ids, in decimal, of words that hold no space mark but a leading one."""
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
         at = np.minimum(np.searchsorted(self.letter, codes), len(self.letter) - 1)
         symbol = np.where(self.letter[at] == codes, self.letter_id[at], self.size + codes)
@@ -82,15 +84,13 @@ class PieceCodec:
             symbol, word = symbol[keep], word[keep]
         ended, symbol = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(ended, kind="stable")
-        cuts = np.searchsorted(ended[order], np.arange(1, len(words)))
-        return [self.with_bytes(x.tolist()) for x in np.split(symbol[order], cuts)]
-
-    def with_bytes(self, symbols: list[int]) -> list[int]:
-        """Characters outside the vocabulary become the ids of their bytes."""
-        if max(symbols) < self.size:
-            return symbols
-        spelled = ([s] if s < self.size else [self.byte_id[b] for b in chr(s - self.size).encode()] for s in symbols)
-        return [i for ids in spelled for i in ids]
+        ended, symbol = ended[order], symbol[order]
+        ids = self.decimal[np.minimum(symbol, self.size - 1)]
+        for i in np.flatnonzero(symbol >= self.size):  # a character outside the vocabulary: its bytes
+            ids[i] = " ".join(str(self.byte_id[b]) for b in chr(symbol[i] - self.size).encode())
+        ids = ids.tolist()
+        cuts = [0, *np.searchsorted(ended, np.arange(1, len(words) + 1)).tolist()]
+        return [ids[start:end] for start, end in zip(cuts, cuts[1:])]
 
     def spaces(self, n: int) -> list[int]:
         """The ids of n space marks in a row: pairs that are pieces merge from
@@ -107,17 +107,14 @@ class PieceCodec:
         return [self.ids[MARK * k] for k in [self.widest] * full + runs]
 
     def learn(self, words: list[str]) -> None:
-        """Remember the ids, in decimal, of words with their leading space marks."""
+        """Remember the ids of words, which may have further space marks before them."""
         bare = [w.lstrip(MARK) for w in words]
-        merged = dict(zip(some := list({MARK + b for b in bare if b}), self.merge(some))) if any(bare) else {}
-        mark = self.ids[MARK]
-        for w, b in zip(words, bare):
-            before = len(w) - len(b)
-            ids = merged[MARK + b] if b else []
-            if not b or before > 1:
-                alone = bool(b) and ids[0] == mark
-                ids = self.spaces(before - bool(b) + alone) + ids[alone:]
-            self.known[w] = " ".join(map(str, ids))
+        mark = str(self.ids[MARK])
+        for w, b, ids in zip(words, bare, self.merge([MARK + b for b in bare])):
+            if further := len(w) - len(b):
+                alone = ids[0] == mark  # the word's own mark is then part of the run before it
+                ids = [*map(str, self.spaces(further + alone)), *ids[alone:]]
+            self.known[w] = " ".join(ids)
 
     def encode(self, texts: list[str | None]) -> list[str]:
         """The ids of each text in decimal, joined by spaces, with the end id last."""
@@ -132,19 +129,29 @@ class PieceCodec:
 
     @staticmethod
     def words(text: str | None) -> list[str]:
-        """Words with the space marks before them; the model adds one at the start."""
+        """The words of a text. Each has one space mark before it, at the start
+        too, which isn't written; further ones are."""
         if not text:
             return []
-        parts = text.replace(" ", MARK).split(MARK)
+        parts = text.replace(MARK, " ").split(" ")
         if "" not in parts:
-            return [MARK + p for p in parts]
-        words, before = [], 0
-        for p in parts:
-            before += 1
+            return parts
+        words, further = [], ""
+        for p in parts[:-1]:
             if p:
-                words.append(MARK * before + p)
-                before = 0
-        return words + [MARK * before] * (before > 0)
+                words.append(further + p)
+                further = ""
+            else:
+                further += MARK
+        return [*words, further + parts[-1]]
+
+    def decode_written(self, ids: str) -> str:
+        """The text of ids in decimal, joined by spaces, with the end id last."""
+        parts = ids.split(" ")
+        try:
+            return "".join(map(self.text_of.__getitem__, parts[:-1])).removeprefix(MARK).replace(MARK, " ")
+        except KeyError:  # bytes or control ids
+            return self.decode(list(map(int, parts)))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids: control ids are silent, byte ids join up as UTF-8,
@@ -188,7 +195,7 @@ def round_trip(docs: DataFrame, model_file: str, *, text: str = "text", doc_id:
         return {
             "n_tokens": [x.count(" ") + 1 for x in ids],
             "ids_sha256": [sha256(x.encode()).hexdigest() for x in ids],
-            "decoded_sha256": [sha256(c.decode(list(map(int, x.split(" ")))).encode()).hexdigest() for x in ids],
+            "decoded_sha256": [sha256(c.decode_written(x).encode()).hexdigest() for x in ids],
         }
 
     added = "n_tokens long, ids_sha256 string, decoded_sha256 string"
