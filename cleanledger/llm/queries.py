@@ -10,8 +10,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cleanledger.llm import packing, personal_data, pieces
+from cleanledger.llm import (
+    fingerprints,
+    language,
+    neighbours,
+    packing,
+    personal_data,
+    pieces,
+    repeats,
+    similar,
+    url_rules,
+)
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -35,3 +46,45 @@ def piece_round_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind and all spans."""
     return personal_data.personal_data(read(spark, base_dir, "documents"))
+
+
+def language_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = read(spark, base_dir, "documents")
+    model = language.train(docs.where(~language.held_out()), vocabulary("piece_bpe_32k.model"))
+    found = language.predict(docs, model, keep=["doc_id"])
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest rows of `embeddings` for every twentieth one."""
+    return neighbours.nearest(read(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+URL_RULES = [
+    url_rules.Rule("block", "net"),
+    url_rules.Rule("allow", "example.net", "/en/"),
+    url_rules.Rule("block", "example.com", "/de/"),
+    url_rules.Rule("allow", "org", "/fr/"),
+]
+
+
+def judged_pages(pages: DataFrame) -> DataFrame:
+    """Host, path, rule and verdict of every page, by URL_RULES and by its aliases."""
+    judged = url_rules.judge(pages.select("page_id", "url"), url_rules.page_links(pages), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without 13-word passages of earlier ones."""
+    return repeats.repeat_digests(read(spark, base_dir, "documents"))
+
+
+def fingerprint_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's fingerprint and how it stands an edit of the last quarter."""
+    return fingerprints.edit_resistance(read(spark, base_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near copies of every document, and how many others are like it."""
+    return similar.similar_documents(read(spark, base_dir, "documents"), keep=["doc_id"])
