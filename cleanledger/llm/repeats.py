@@ -83,7 +83,7 @@ def judge_repeats(
     each other's passages. Columns with the names of added ones are replaced.
     """
     spark = docs.sparkSession
-    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     new = StructType.fromDDL(added)
     kept = [c for c in keep or docs.columns if c not in new.names]
     own_text, own_id = F.col(text).alias("_text"), F.coalesce(F.col(doc_id), F.lit(NEVER)).alias("_id")
@@ -96,7 +96,7 @@ def judge_repeats(
         ids = np.repeat(table.column("_id").to_numpy(), [len(c) for c in codes])
         codes, ids = distinct(np.concatenate(codes), ids)
         place = (codes % np.uint64(shards)).astype(np.int64)
-        order = np.argsort(place, kind="stable")
+        order = np.lexsort((ids, place))  # equal ids side by side compress well
         codes, ids, place = codes[order], ids[order], place[order]
         cuts = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), len(place)] if len(place) else [0]
         parts = list(zip(cuts, cuts[1:]))
@@ -131,8 +131,8 @@ def judge_repeats(
     types = to_arrow_schema(out)
 
     def settle(table: pa.Table, news: pa.Table) -> pa.Table:
-        words = [split_words(t) for t in table.column("_text").to_pylist()]
-        codes = [window_codes(w, size) for w in words]
+        texts = table.column("_text").to_pylist()
+        codes = [window_codes(split_words(t), size) for t in texts]
         ids = table.column("_id").to_numpy()
         every, owners = np.concatenate([*codes, np.empty(0, np.uint64)]), np.repeat(ids, [len(c) for c in codes])
         packed = [np.frombuffer(c, np.uint64) for c in news.column("codes").to_pylist()]
@@ -140,7 +140,8 @@ def judge_repeats(
         unique, first = distinct(np.concatenate([every, *packed]), np.concatenate([owners, *firsts]))
         early = first[np.searchsorted(unique, every)] < owners if len(every) else np.empty(0, bool)
         values, at = [], 0
-        for t, w, c in zip(table.column("_text").to_pylist(), words, codes):
+        for t, c in zip(texts, codes):
+            w = split_words(t)
             values.append(report(t, w, covered(early[at : at + len(c)], len(w), size)))
             at += len(c)
         made = [pa.array(v, types.field(n).type) for n, v in zip(new.names, zip(*values))] if values else []
