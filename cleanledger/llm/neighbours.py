@@ -7,6 +7,9 @@ is widened until the sample's own neighbours are found with the wanted recall.
 
 Vectors get one more coordinate that gives all of them the same length, which
 turns the largest inner product into the smallest distance.
+
+The k-th best score within the sample is a lower bound for the k-th best of all
+rows. A leaf returns only what reaches it, so few rows are merged in the end.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from pyspark.sql import functions as F
 
 SAMPLE = 20_000
 BRANCHES = 12
-LEAF_SAMPLE = 60
+LEAF_SAMPLE = 200
 TEST_QUERIES = 300
 BLOCK_ROWS = 20_000
 BLOCK_QUERIES = 5_000
@@ -137,6 +140,7 @@ def nearest(
     tree = Tree(lengthened(sample, longest))
     visits = needed_visits(tree, sample, longest, k, recall)
     shared = spark.sparkContext.broadcast(tree)
+    sampled = spark.sparkContext.broadcast(sample)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -150,8 +154,8 @@ def nearest(
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if b.num_rows:
-                leaves = []
-                for q in matrix(b.column("v")):
+                leaves, asking = [], matrix(b.column("v"))
+                for q in asking:
                     own, rows_seen = [], 0
                     for leaf in shared.value.visit(np.append(q, 0)):
                         if len(own) >= visits and rows_seen > k:
@@ -159,18 +163,21 @@ def nearest(
                         own.append(leaf)
                         rows_seen += sizes.get(leaf, 0)
                     leaves.append(own)
-                yield b.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
+                b = b.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
+                yield b.append_column("least", pa.array(least_scores(asking, sampled.value, k)))
 
     queries = (
-        rows.where(is_query).mapInArrow(walk, "vec_id long, v array<double>, leaves array<long>")
-        .select("vec_id", "v", F.explode("leaves").alias("leaf"))
+        rows.where(is_query).mapInArrow(walk, "vec_id long, v array<double>, leaves array<long>, least double")
+        .select("vec_id", "v", "least", F.explode("leaves").alias("leaf"))
     )
     # A leaf's rows and its queries are dealt into blocks, and each pair of blocks is one group.
     asked = {r["leaf"]: r["count"] for r in queries.groupBy("leaf").count().collect()}
     row_blocks = blocks(sizes, BLOCK_ROWS)
     query_blocks = blocks(asked, BLOCK_QUERIES)
     candidates = dealt(filed, row_blocks, query_blocks).toDF("vec_id", "v", "leaf", "row_block", "query_block")
-    queries = dealt(queries, query_blocks, row_blocks).toDF("vec_id", "v", "leaf", "query_block", "row_block")
+    queries = dealt(queries, query_blocks, row_blocks, "least").toDF(
+        "vec_id", "v", "leaf", "least", "query_block", "row_block"
+    )
     key = ["leaf", "row_block", "query_block"]
 
     def best(asking: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
@@ -187,6 +194,16 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def least_scores(asking: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
+    """A score that each query's k nearest rows reach at least: the k-th best in
+    the sample, not counting one that may be the query itself."""
+    if len(sample) <= k:
+        return np.full(len(asking), -np.inf)
+    parts = (asking[i : i + 256] @ sample.T for i in range(0, len(asking), 256))
+    best = np.concatenate([np.partition(p, -k - 1, axis=1)[:, -k - 1] for p in parts])
+    return best - 1e-9 * np.maximum(1.0, np.abs(best))
+
+
 def blocks(sizes: dict[int, int], most: int):
     """How many blocks of `most` rows each leaf needs, as a function of its column."""
     several = {leaf: -(-n // most) for leaf, n in sizes.items() if n > most}
@@ -196,11 +213,11 @@ def blocks(sizes: dict[int, int], most: int):
     return lambda leaf: F.coalesce(counts[leaf], F.lit(1)).cast("int")
 
 
-def dealt(rows: DataFrame, own, other) -> DataFrame:
+def dealt(rows: DataFrame, own, other, *more: str) -> DataFrame:
     """Each row with its own block, once for every block of the other side."""
     leaf = F.col("leaf")
     block = F.pmod(F.xxhash64("vec_id", F.lit(1)), own(leaf)).cast("int")
-    return rows.select("vec_id", "v", "leaf", block, F.explode(F.sequence(F.lit(0), other(leaf) - 1)))
+    return rows.select("vec_id", "v", "leaf", *more, block, F.explode(F.sequence(F.lit(0), other(leaf) - 1)))
 
 
 def best_of(asking: pd.DataFrame, there: pd.DataFrame, k: int) -> pd.DataFrame:
@@ -211,11 +228,11 @@ def best_of(asking: pd.DataFrame, there: pd.DataFrame, k: int) -> pd.DataFrame:
         for start in range(0, len(asking), 256):
             part = asking.iloc[start : start + 256]
             scores = np.stack(part["v"]) @ vectors.T
-            for own, query, row in zip(part["vec_id"], part["v"], scores):
+            for own, query, least, row in zip(part["vec_id"], part["v"], part["least"], scores):
                 # Equal vectors must tie, so those close to the k-th are added up again one by one.
                 at = len(row) - min(k + 1, len(row))
                 near = np.flatnonzero(row >= np.partition(row, at)[at] - 1e-9 * max(1.0, np.abs(row).max()))
-                near = near[ids[near] != own]
+                near = near[(ids[near] != own) & (row[near] >= least)]
                 exact = (vectors[near] * query).sum(axis=1)
                 top = np.lexsort((ids[near], -exact))[:k]
                 out.append((np.full(len(top), own), ids[near][top], exact[top]))
