@@ -8,8 +8,9 @@ is widened until the sample's own neighbours are found with the wanted recall.
 Vectors get one more coordinate that gives all of them the same length, which
 turns the largest inner product into the smallest distance.
 
-The k-th best score within the sample is a lower bound for the k-th best of all
-rows. A leaf returns only what reaches it, so few rows are merged in the end.
+The k-th best score among the sample's rows in the visited leaves is a lower
+bound for the k-th best of all their rows. A leaf returns only what reaches it,
+so few rows are merged in the end.
 """
 
 from __future__ import annotations
@@ -140,7 +141,8 @@ def nearest(
     tree = Tree(lengthened(sample, longest))
     visits = needed_visits(tree, sample, longest, k, recall)
     shared = spark.sparkContext.broadcast(tree)
-    sampled = spark.sparkContext.broadcast(sample)
+    leaf = tree.leaf_of(lengthened(sample, longest))
+    sampled = spark.sparkContext.broadcast([sample[leaf == i] for i in range(tree.leaves)])
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -154,8 +156,8 @@ def nearest(
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             if b.num_rows:
-                leaves, asking = [], matrix(b.column("v"))
-                for q in asking:
+                leaves, least = [], []
+                for q in matrix(b.column("v")):
                     own, rows_seen = [], 0
                     for leaf in shared.value.visit(np.append(q, 0)):
                         if len(own) >= visits and rows_seen > k:
@@ -163,8 +165,9 @@ def nearest(
                         own.append(leaf)
                         rows_seen += sizes.get(leaf, 0)
                     leaves.append(own)
+                    least.append(least_score(q, np.concatenate([sampled.value[i] for i in own]), k))
                 b = b.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
-                yield b.append_column("least", pa.array(least_scores(asking, sampled.value, k)))
+                yield b.append_column("least", pa.array(least))
 
     queries = (
         rows.where(is_query).mapInArrow(walk, "vec_id long, v array<double>, leaves array<long>, least double")
@@ -194,14 +197,13 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def least_scores(asking: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
-    """A score that each query's k nearest rows reach at least: the k-th best in
-    the sample, not counting one that may be the query itself."""
+def least_score(query: np.ndarray, sample: np.ndarray, k: int) -> float:
+    """A score that a query's k nearest rows reach at least: the k-th best in a
+    part of them, not counting one that may be the query itself."""
     if len(sample) <= k:
-        return np.full(len(asking), -np.inf)
-    parts = (asking[i : i + 256] @ sample.T for i in range(0, len(asking), 256))
-    best = np.concatenate([np.partition(p, -k - 1, axis=1)[:, -k - 1] for p in parts])
-    return best - 1e-9 * np.maximum(1.0, np.abs(best))
+        return -np.inf
+    best = np.partition(sample @ query, -k - 1)[-k - 1]
+    return float(best - 1e-9 * max(1.0, abs(best)))
 
 
 def blocks(sizes: dict[int, int], most: int):
