@@ -49,7 +49,7 @@ TRUE_WORDS = ("1", "si", "s", "true", "yes", "y")
 FALSE_WORDS = ("0", "no", "n", "false")
 
 MONEY = "DECIMAL(18,4)"
-AMOUNT_SHAPE = "^-?[0-9]+([.][0-9]+)?$"
+AMOUNT_SHAPE = r"^-?[0-9]+([.][0-9]+)?\z"  # "$" would let a final line break through
 
 # Numeric date layouts, tried in order on the cleaned text: the shape each
 # must fit, and how a fitting value is rewritten to "yyyy-M-d HH:mm:ss".

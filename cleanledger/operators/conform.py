@@ -10,30 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanledger.functions import cleaning as C
 from cleanledger.functions import vocab as V
 
-# Rule name -> expression builder over the raw column's name.
-RULES: dict[str, Callable[[str], Column]] = {
-    "id": C.clean_id,
-    "text": C.clean_text,
-    "money": C.parse_amount,
-    "number": C.parse_number,
-    "int": C.parse_integer,
-    "bool": C.parse_bool,
-    "date": C.parse_date,
-    "timestamp": C.parse_timestamp,
-    "email": C.clean_email,
-    "category": V.map_category,
-    "payment": V.map_payment,
-    "tier": V.map_tier,
-    "raw": F.col,
-}
-
-# The same rules as SQL text over a SQL expression, for one-call projections.
+# Rule name -> SQL text over a SQL expression.
 RULES_SQL: dict[str, Callable[[str], str]] = {
     "id": C.clean_id_sql,
     "text": C.clean_text_sql,
@@ -84,20 +67,6 @@ class TableSpec:
         return [f.name for f in self.fields]
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a batch input over at least the session's parallelism.
-
-    Cleaning is CPU-heavy per row (regular expressions, date parsing). A
-    large export stored as one unsplittable file scans as one task; this
-    round-robin repartition lets every core clean. Inputs that already scan
-    as many splits, as large tables do, are left alone, so no shuffle is added.
-    """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def project(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Apply each field's rule, without deduplication.
 
@@ -107,7 +76,7 @@ def project(df: DataFrame, spec: TableSpec) -> DataFrame:
     projection is sent to Spark as one list of SQL expressions.
     """
     parsed = sorted({f.raw for f in spec.fields if f.rule in ("timestamp", "date")})
-    staged = spread(df).selectExpr(
+    staged = df.selectExpr(
         *[C.quote(c) for c in df.columns],
         *[f"{C.clean_text_sql(C.quote(c))} AS {C.quote('_ct_' + c)}" for c in parsed],
     )

@@ -101,6 +101,10 @@ def tune_churn_thresholds(
         F.when(known, _bucket_index(F.col("score"), score_sorted, lambda v, t: v < t)).alias("si"),
         F.col("_left"),
     ).agg(F.count(F.lit(1)).alias("n"))
+    # An empty cell keeps the whole grid when no customer is in both tables.
+    cells = cells.unionByName(
+        score.sparkSession.range(1).selectExpr("CAST(NULL AS INT) AS ri", "CAST(NULL AS INT) AS si", "false AS _left", "0L AS n")
+    )
     # Recency threshold R is exceeded by index ri when R is among the first ri
     # sorted thresholds; score threshold S when S is among the last si.
     grid_rows = []

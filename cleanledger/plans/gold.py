@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cleanledger.operators import features, scoring
 from cleanledger.operators.fact import build_fact
 from cleanledger.plans.retail_tables import CAMPAIGN, SOURCES, Silver
-from cleanledger.sources.tables import scratch_root, table_path, write_table
+from cleanledger.sources.tables import scratch_root, table_path
 
 
 def fingerprint(spark: SparkSession, base_dir: str, names=SOURCES + (CAMPAIGN,), fmt: str = "parquet") -> tuple:
@@ -46,7 +46,8 @@ class RetailGold:
 
     def _stored(self, name: str, build) -> DataFrame:
         if name not in self._tables:
-            write_table(build(), name, self.root)
+            # By path only: the catalog's tables of these names belong to the full refresh.
+            build().write.mode("overwrite").parquet(table_path(self.root, name))
             self._tables[name] = self.spark.read.parquet(table_path(self.root, name))
         return self._tables[name]
 

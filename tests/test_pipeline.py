@@ -59,7 +59,7 @@ def test_medallion_refresh_reruns_and_fails_before_writing(spark, sf0001):
     for name in SOURCES[:-1]:
         read_source(spark, sf0001, name).write.mode("overwrite").parquet(os.path.join(partial, f"{name}.parquet"))
     target = os.path.join(tempfile.mkdtemp(prefix="lake2-", dir="/tmp"), "lake")
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(FileNotFoundError, match=f"missing: {SOURCES[-1]}.parquet$"):
         pipeline.medallion_refresh(spark, partial, target, fmt="parquet")
     assert not os.path.exists(target)
 
