@@ -28,7 +28,7 @@ LEAST_SHARE, MOST_SHARE = 0.0005, 0.2  # the band, as shares of all documents
 DENSITIES, SUBSETS = 4, 16  # subsets of density 1/4, 1/16, 1/64 and 1/256
 TASK_TERMS = 1_000_000
 TERM = re.compile(r"\w+")
-EMPTY = "0" * 8
+EMPTY = "0" * 4
 
 
 def terms(text: str) -> set[str]:
@@ -75,7 +75,7 @@ class Fingerprints:
         self.shifts = np.repeat(64 - 2 * np.arange(1, DENSITIES + 1), SUBSETS).astype(np.uint64)
 
     def of(self, text: str) -> str:
-        """One hash of eight digits per subset, zeros where the text has no term
+        """One hash of four digits per subset, zeros where the text has no term
         in it. A text without lexicon terms is hashed with all its terms, or
         with its characters if it has none."""
         found = terms(text)
@@ -83,7 +83,7 @@ class Fingerprints:
         codes = np.sort(np.array(codes, np.uint64))
         member = (codes[:, None] * self.factors >> self.shifts) == 0
         return "".join(
-            blake2b(codes[m].tobytes(), digest_size=4).hexdigest() if some else EMPTY
+            blake2b(codes[m].tobytes(), digest_size=2).hexdigest() if some else EMPTY
             for m, some in zip(member.T, member.any(axis=0).tolist())
         )
 
@@ -94,7 +94,7 @@ def likeness(a: str, b: str) -> float:
     fewer than half of the subsets do."""
     if a == b:
         return 1.0
-    x, y = (np.frombuffer(s.encode(), "S8").reshape(DENSITIES, SUBSETS) for s in (a, b))
+    x, y = (np.frombuffer(s.encode(), "S4").reshape(DENSITIES, SUBSETS) for s in (a, b))
     used = (x != EMPTY.encode()) | (y != EMPTY.encode())
     same, count = (used & (x == y)).sum(axis=1), used.sum(axis=1)
     enough = count * 2 >= SUBSETS
