@@ -14,10 +14,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanledger.llm.texts import map_texts
+from cleanledger.llm.worker_memory import remembered
 
 MARK = "▁"  # how the vocabulary writes the start of a word
 LONGEST = 32  # longer runs of letters are scored in stretches of this length
@@ -195,15 +197,21 @@ def train(
     return model
 
 
+def in_worker(shared: Broadcast) -> LanguageModel:
+    """The shared model as this process holds it, with what it learned about words."""
+    return remembered(("language", id(shared.value)), lambda: shared.value)
+
+
 def expected_uses(words: DataFrame, model: LanguageModel) -> np.ndarray:
     """Expected uses of each piece per language, added up over all tasks."""
     own = words.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):
-        total = np.zeros_like(own.value.chance)
+        known = in_worker(own)
+        total = np.zeros_like(known.chance)
         for batch in batches:
             counts = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns[1:]])
-            total += own.value.spellings(batch.column(0).to_pylist()).expected(own.value.chance, counts)
+            total += known.spellings(batch.column(0).to_pylist()).expected(known.chance, counts)
         piece = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(total[piece].tolist())], ["piece", "used"])
 
@@ -223,7 +231,8 @@ def predict(docs: DataFrame, model: LanguageModel, *, text: str = "text", keep:
     own = docs.sparkSession.sparkContext.broadcast(model)
 
     def prepare():
-        return lambda texts: dict(zip(("lang_pred", "score"), own.value.predict(texts)))
+        known = in_worker(own)
+        return lambda texts: dict(zip(("lang_pred", "score"), known.predict(texts)))
 
     return map_texts(docs, prepare, "lang_pred string, score double", text=text, keep=keep)
 

@@ -16,7 +16,6 @@ import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanledger.llm.texts import map_texts
+from cleanledger.llm.worker_memory import remembered
 from cleanledger.sources.tables import scratch_root
 
 SEQUENCE_TOKENS = 4096
@@ -71,10 +71,9 @@ class WordTokenizer(dict):
         return ids
 
 
-@lru_cache(maxsize=2)
 def word_tokenizer(spec: str) -> WordTokenizer:
     """One tokenizer per worker process and vocabulary."""
-    return WordTokenizer(spec)
+    return remembered(("tokens", spec), lambda: WordTokenizer(spec))
 
 
 def tokenized_pieces(

@@ -13,12 +13,12 @@ another; runs of spaces are therefore merged after their word, from the left.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from cleanledger.llm.texts import map_texts
+from cleanledger.llm.worker_memory import remembered
 
 MARK = "▁"  # how the model writes a space
 KNOWN_WORDS = 1 << 20
@@ -170,10 +170,9 @@ class PieceCodec:
         return text.removeprefix(MARK).replace(MARK, " ")
 
 
-@lru_cache(maxsize=2)
 def codec(model: bytes) -> PieceCodec:
     """One codec per worker process and model."""
-    return PieceCodec(model)
+    return remembered(("pieces", model), lambda: PieceCodec(model))
 
 
 def encode_pieces(docs: DataFrame, model_file: str, *, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cleanledger.llm.worker_memory import remembered
+
 WINDOW = 13
 KNOWN_WORDS = 1 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -43,8 +45,6 @@ class WordCodes(dict):
         return value
 
 
-CODES = WordCodes()
-
 
 def split_words(text: str | None) -> list[bytes]:
     """Words between spaces and the control characters 9 to 13, as UTF-8."""
@@ -55,7 +55,8 @@ def window_codes(words: list[bytes], size: int = WINDOW) -> np.ndarray:
     """The code of each run of `size` words; none for a shorter text."""
     if len(words) < size:
         return np.empty(0, np.uint64)
-    single = np.fromiter(map(CODES.__getitem__, words), np.uint64, len(words))
+    codes = remembered("word codes", WordCodes)
+    single = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     total = np.zeros(len(words) - size + 1, np.uint64)
     for k in range(size):
         total = total * FACTOR + single[k : k + len(total)]
