@@ -125,9 +125,7 @@ def online_sales(lines: DataFrame, orders: DataFrame, products: DataFrame,
 
 
 def _reason(returns: DataFrame) -> Column:
-    """Normalised reason: a classified column when present, else the rules."""
-    if "motivo_devolucion_norm" in returns.columns:
-        return F.col("motivo_devolucion_norm")
+    """Normalised reason by the rules alone; a classifier's label stays with the return."""
     return map_return_reason("motivo_devolucion_raw")
 
 

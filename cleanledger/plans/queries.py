@@ -13,7 +13,19 @@ from pyspark.sql import functions as F
 
 from cleanledger.functions import cleaning as C
 from cleanledger.functions import vocab as V
-from cleanledger.operators import approx, classify, contracts, features, measures, profile, ranking, reports, scoring
+from cleanledger.operators import (
+    approx,
+    classify,
+    contracts,
+    dashboard,
+    features,
+    insights,
+    measures,
+    profile,
+    ranking,
+    reports,
+    scoring,
+)
 from cleanledger.operators.fact import (
     FACT_COLUMNS,
     movements_only,
@@ -699,3 +711,49 @@ def all_contracts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw customer, raw store and fact suites in one report."""
     return (contract_customers(spark, base_dir).unionByName(contract_stores(spark, base_dir))
             .unionByName(contract_fact(spark, base_dir)))
+
+
+# ---------------------------------------------------------------- dashboard choices and business questions
+
+
+def dashboard_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.kpis_by_choice(fact_rows(spark, base_dir), score_table(spark, base_dir))
+
+
+def dashboard_risk_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dashboard.risk_lists_by_choice(fact_rows(spark, base_dir), score_table(spark, base_dir))
+
+
+def store_month_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.store_month_returns(fact_rows(spark, base_dir))
+
+
+def return_adjusted_margin(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.return_adjusted_margin(fact_rows(spark, base_dir))
+
+
+def refund_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.refund_audit(fact_rows(spark, base_dir))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.products_bought_together(fact_rows(spark, base_dir))
+
+
+def stock_cover_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    s = Silver(spark, base_dir)
+    return insights.stock_cover_days(s.stock_diario, s.ventas_pos)
+
+
+def customer_tier_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.tier_changes(read_source(spark, base_dir, "crm"))
+
+
+def campaign_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.campaign_results(read_source(spark, base_dir, CAMPAIGN), fact_rows(spark, base_dir))
+
+
+def default_reason_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default labels of the return reasons of both channels."""
+    reasons = [read_source(spark, base_dir, n).select("motivo_devolucion") for n in ("devoluciones_online", "devoluciones_tienda")]
+    return classify.reason_labels(reasons[0].unionByName(reasons[1]))
