@@ -68,3 +68,16 @@ def number_rows(
         .withColumn(id_col, F.format_string(f"{prefix}%0{width}d", position))
         .drop("_pid", "_pos", "_off")
     )
+
+
+def number_within(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add `name`, the row's number from 1 among the rows that share its keys
+    (nulls are equal), in any order.
+
+    Rows are numbered over all groups, less the first number of their own, so
+    that a group of any size is spread over many tasks.
+    """
+    placed = number_rows(df, keys, id_col="_place", prefix="", width=1).withColumn("_place", F.col("_place").cast("long"))
+    first = placed.groupBy(*[F.col(c).alias(f"_of_{c}") for c in keys]).agg(F.min("_place").alias("_first"))
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys]
+    return placed.join(first, same).select(*df.columns, (F.col("_place") - F.col("_first") + 1).alias(name))
