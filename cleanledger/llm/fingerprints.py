@@ -48,9 +48,14 @@ def lexicon(docs: DataFrame, *, text: str = "text", least: float = LEAST_SHARE,
             for t in part.column(text).to_pylist():
                 counts.update(terms(t or ""))
             if len(counts) > TASK_TERMS:
-                yield _columns(term=list(counts), n=list(counts.values()))
+                yield in_order(counts)
                 counts.clear()
-        yield _columns(term=pa.array(counts, pa.string()), n=pa.array(counts.values(), pa.int64()))
+        yield in_order(counts)
+
+    def in_order(counts):
+        """Terms side by side with those that start alike, which the shuffle packs tighter."""
+        found = sorted(counts)
+        return _columns(term=pa.array(found, pa.string()), n=pa.array([counts[t] for t in found], pa.int64()))
 
     total = docs.count()
     found = docs.select(text).mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
@@ -161,7 +166,7 @@ def edit_resistance(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_i
     kinds = to_arrow_schema(StructType.fromDDL(schema))
     path = scratch_root(spark, "fingerprints")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(neighbours, schema).write.parquet(path)
+    ordered.mapInArrow(neighbours, schema).write.parquet(path, compression="zstd")
     saved = spark.read.parquet(path)
 
     # Two rows per partition: the first document and the last, which may be the same.
