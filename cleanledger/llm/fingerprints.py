@@ -27,6 +27,7 @@ from cleanledger.sources.tables import scratch_root
 LEAST_SHARE, MOST_SHARE = 0.0005, 0.2  # the band, as shares of all documents
 DENSITIES, SUBSETS = 4, 16  # subsets of density 1/4, 1/16, 1/64 and 1/256
 TASK_TERMS = 1_000_000
+KNOWN_TERMS = 500_000
 TERM = re.compile(r"\w+")
 EMPTY = "0" * 4
 
@@ -35,11 +36,12 @@ def terms(text: str) -> set[str]:
     return set(TERM.findall(text.lower()))
 
 
-def lexicon(docs: DataFrame, *, text: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE) -> list[str]:
-    """Terms that occur in a share of `least` to `most` of all documents.
+def lexicon(docs: DataFrame, *, text: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE) -> set[int]:
+    """Codes of the terms that occur in a share of `least` to `most` of all documents.
 
-    Every task adds up its own documents first. The result has at most (mean
-    distinct terms per document) / `least` terms, however many documents there are.
+    Every task adds up its own documents first and sends codes, which are
+    shorter than terms. The result has at most (mean distinct terms per
+    document) / `least` terms, however many documents there are.
     """
 
     def run(batches):
@@ -48,18 +50,16 @@ def lexicon(docs: DataFrame, *, text: str = "text", least: float = LEAST_SHARE,
             for t in part.column(text).to_pylist():
                 counts.update(terms(t or ""))
             if len(counts) > TASK_TERMS:
-                yield in_order(counts)
+                yield coded(counts)
                 counts.clear()
-        yield in_order(counts)
+        yield coded(counts)
 
-    def in_order(counts):
-        """Terms side by side with those that start alike, which the shuffle packs tighter."""
-        found = sorted(counts)
-        return _columns(term=pa.array(found, pa.string()), n=pa.array([counts[t] for t in found], pa.int64()))
+    def coded(counts):
+        return _columns(term=pa.array(map(code, counts), pa.int64()), n=pa.array(counts.values(), pa.int64()))
 
     total = docs.count()
-    found = docs.select(text).mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    return sorted(r["term"] for r in found.where(F.col("n").between(least * total, most * total)).collect())
+    found = docs.select(text).mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    return {r["term"] for r in found.where(F.col("n").between(least * total, most * total)).collect()}
 
 
 def _columns(**columns) -> pa.RecordBatch:
@@ -67,14 +67,24 @@ def _columns(**columns) -> pa.RecordBatch:
 
 
 def code(term: str) -> int:
-    return int.from_bytes(blake2b(term.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little")
+    return int.from_bytes(blake2b(term.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+class TermCodes(dict):
+    """Codes of terms, learned when first asked for."""
+
+    def __missing__(self, term: str) -> int:
+        if len(self) > KNOWN_TERMS:
+            self.clear()
+        self[term] = value = code(term)
+        return value
 
 
 class Fingerprints:
-    """Fingerprints texts with a lexicon."""
+    """Fingerprints texts with a lexicon of term codes."""
 
-    def __init__(self, words: list[str]):
-        self.codes = {w: code(w) for w in words}
+    def __init__(self, words: set[int]):
+        self.words, self.codes = words, TermCodes()
         factors = np.random.default_rng(7).integers(1 << 62, 1 << 63, DENSITIES * SUBSETS).astype(np.uint64)
         self.factors = factors * np.uint64(2) + np.uint64(1)
         self.shifts = np.repeat(64 - 2 * np.arange(1, DENSITIES + 1), SUBSETS).astype(np.uint64)
@@ -84,8 +94,8 @@ class Fingerprints:
         in it. A text without lexicon terms is hashed with all its terms, or
         with its characters if it has none."""
         found = terms(text)
-        codes = [self.codes[t] for t in found if t in self.codes] or [code(t) for t in found or [text]]
-        codes = np.sort(np.array(codes, np.uint64))
+        every = [self.codes[t] for t in found] or [code(text)]
+        codes = np.sort(np.array([c for c in every if c in self.words] or every, np.int64).view(np.uint64))
         member = (codes[:, None] * self.factors >> self.shifts) == 0
         return "".join(
             blake2b(codes[m].tobytes(), digest_size=2).hexdigest() if some else EMPTY
