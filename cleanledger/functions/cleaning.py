@@ -51,6 +51,9 @@ FALSE_WORDS = ("0", "no", "n", "false")
 MONEY = "DECIMAL(18,4)"
 AMOUNT_SHAPE = r"^-?[0-9]+([.][0-9]+)?\z"  # "$" would let a final line break through
 
+# Amounts with thousands marks, as in 1.181,56 and 1.234.567.
+THOUSANDS_SHAPE = r"^-?[0-9]{1,3}([.][0-9]{3})+(,[0-9]+)?\z"
+
 # Numeric date layouts, tried in order on the cleaned text: the shape each
 # must fit, and how a fitting value is rewritten to "yyyy-M-d HH:mm:ss".
 # Day comes before month; two-digit years are 2000-2099.
@@ -113,13 +116,18 @@ def clean_email_sql(x: str) -> str:
     return f"lower({clean_text_sql(x)})"
 
 
-def parse_amount_sql(x: str) -> str:
+def parse_amount_sql(x: str, thousands: bool = False) -> str:
+    """With `thousands`, texts that are no plain amount may have thousands marks."""
     stripped = f"translate({clean_nulls_sql(x)}, '€ \"', '')"
     text = (
         f"(CASE WHEN instr({stripped}, ',') > 0 AND instr({stripped}, '.') = 0 "
         f"THEN translate({stripped}, ',', '.') ELSE {stripped} END)"
     )
-    return f"CASE WHEN {text} RLIKE {lit(AMOUNT_SHAPE)} THEN try_cast({text} AS {MONEY}) END"
+    marked = (
+        f"WHEN {stripped} RLIKE {lit(THOUSANDS_SHAPE)} THEN try_cast(translate({stripped}, ',.', '.') AS {MONEY}) "
+        if thousands else ""
+    )
+    return f"CASE WHEN {text} RLIKE {lit(AMOUNT_SHAPE)} THEN try_cast({text} AS {MONEY}) {marked}END"
 
 
 def parse_bool_sql(x: str) -> str:

@@ -10,19 +10,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanledger.functions import cleaning as C
 from cleanledger.functions import vocab as V
 
+# Session setting: "true" makes every job also read amounts with thousands marks.
+THOUSANDS_SETTING = "cleanledger.amounts.thousandsMarks"
+
 # Rule name -> SQL text over a SQL expression.
 RULES_SQL: dict[str, Callable[[str], str]] = {
     "id": C.clean_id_sql,
     "text": C.clean_text_sql,
-    "money": C.parse_amount_sql,
-    "number": lambda x: f"CAST({C.parse_amount_sql(x)} AS DOUBLE)",
-    "int": lambda x: f"try_cast({C.parse_amount_sql(x)} AS INT)",
     "bool": C.parse_bool_sql,
     "date": lambda x: f"CAST({C.parse_timestamp_sql(x, cleaned=True)} AS DATE)",
     "timestamp": lambda x: C.parse_timestamp_sql(x, cleaned=True),
@@ -34,6 +34,18 @@ RULES_SQL: dict[str, Callable[[str], str]] = {
 }
 
 
+def reads_thousands(spark: SparkSession) -> bool:
+    return spark.conf.get(THOUSANDS_SETTING, "false").lower() == "true"
+
+
+def _amount_rules(thousands: bool) -> dict[str, Callable[[str], str]]:
+    return {
+        "money": lambda x: C.parse_amount_sql(x, thousands),
+        "number": lambda x: f"CAST({C.parse_amount_sql(x, thousands)} AS DOUBLE)",
+        "int": lambda x: f"try_cast({C.parse_amount_sql(x, thousands)} AS INT)",
+    }
+
+
 @dataclass(frozen=True)
 class Field:
     """One output column: its name, its rule and the raw column it reads."""
@@ -80,10 +92,11 @@ def project(df: DataFrame, spec: TableSpec) -> DataFrame:
         *[C.quote(c) for c in df.columns],
         *[f"{C.clean_text_sql(C.quote(c))} AS {C.quote('_ct_' + c)}" for c in parsed],
     )
+    rules = RULES_SQL | _amount_rules(reads_thousands(df.sparkSession))
     exprs = []
     for f in spec.fields:
         source = C.quote(f"_ct_{f.raw}" if f.rule in ("timestamp", "date") else f.raw)
-        exprs.append(f"{RULES_SQL[f.rule](source)} AS {C.quote(f.name)}")
+        exprs.append(f"{rules[f.rule](source)} AS {C.quote(f.name)}")
     return staged.selectExpr(*exprs)
 
 

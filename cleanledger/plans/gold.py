@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cleanledger.operators import features, scoring
+from cleanledger.operators.conform import reads_thousands
 from cleanledger.operators.fact import build_fact
 from cleanledger.plans.retail_tables import CAMPAIGN, SOURCES, Silver
 from cleanledger.sources.tables import scratch_root, table_path
@@ -75,7 +76,7 @@ _LAYERS: dict[tuple, RetailGold] = {}
 
 def gold(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> RetailGold:
     """The session's gold layer for a landing folder, rebuilt when its files change."""
-    key = (spark.sparkContext.applicationId, base_dir, fmt)
+    key = (spark.sparkContext.applicationId, base_dir, fmt, reads_thousands(spark))
     stamp = fingerprint(spark, base_dir, fmt=fmt)
     layer = _LAYERS.get(key)
     if layer is None or getattr(layer, "_stamp", None) != stamp:

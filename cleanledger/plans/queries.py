@@ -8,6 +8,8 @@ inside the session's shared checkpoint folder (spark.checkpoint.dir).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -757,3 +759,20 @@ def default_reason_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Default labels of the return reasons of both channels."""
     reasons = [read_source(spark, base_dir, n).select("motivo_devolucion") for n in ("devoluciones_online", "devoluciones_tienda")]
     return classify.reason_labels(reasons[0].unionByName(reasons[1]))
+
+
+# Columns that hold money.
+MONEY_COLUMNS = {
+    "productos": ("precio_venta", "coste_unitario"),
+    "pedidos": ("importe_total", "gastos_envio"),
+    "lineas_pedido": ("precio_unitario", "descuento_importe", "importe_linea"),
+    "ventas_pos": ("precio_unitario", "descuento_importe", "importe_linea"),
+    "devoluciones_online": ("importe_reembolsado",),
+    "devoluciones_tienda": ("importe_reembolsado",),
+}
+
+
+def thousands_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Money that goes unread because amounts have thousands marks, per column."""
+    parts = [profile.thousands_loss(read_source(spark, base_dir, t), t, c) for t, c in MONEY_COLUMNS.items()]
+    return reduce(DataFrame.unionByName, parts)
