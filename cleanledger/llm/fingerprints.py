@@ -1,9 +1,11 @@
 """I-Match document fingerprints over randomised lexicon subsets.
 
-A lexicon keeps the terms whose document frequency lies in a band: common
-enough to be no typing error, rare enough to say something. A text's distinct
-lexicon terms are sorted and hashed once for each of many random subsets of the
-lexicon. Texts that share most terms agree on the subsets that miss the edit.
+A lexicon keeps the terms whose frequency among distinct texts lies in a band:
+common enough to be no typing error, rare enough to say something. A text's
+distinct lexicon terms are sorted and hashed once for each of many random subsets
+of the lexicon. Texts that share most terms agree on the subsets that miss the
+edit. A text that the lexicon hardly covers, such as one of a large group of near
+copies, also uses its other terms, in subsets where it has no lexicon term.
 Subsets come at four densities, so that short and long texts both have subsets
 which hold one or a few of their terms.
 """
@@ -11,7 +13,7 @@ which hold one or a few of their terms.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from hashlib import blake2b, sha256
 
 import numpy as np
@@ -24,7 +26,8 @@ from pyspark.sql.types import StructType
 from cleanledger.llm.texts import text_slices
 from cleanledger.sources.tables import scratch_root
 
-LEAST_SHARE, MOST_SHARE = 0.0005, 0.2  # the band, as shares of all documents
+LEAST_SHARE, MOST_SHARE = 0.0005, 0.2  # the band, as shares of all distinct texts
+LEAST_COVER = 0.5  # share of a text's terms in the lexicon from which it needs no others
 DENSITIES, SUBSETS = 4, 16  # subsets of density 1/4, 1/16, 1/64 and 1/256
 TASK_TERMS = 1_000_000
 KNOWN_TERMS = 500_000
@@ -37,28 +40,38 @@ def terms(text: str) -> set[str]:
 
 
 def lexicon(docs: DataFrame, *, text: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE) -> set[int]:
-    """Codes of the terms that occur in a share of `least` to `most` of all documents.
+    """Codes of the terms that occur in a share of `least` to `most` of all distinct texts.
 
-    Every task adds up its own documents first and sends codes, which are
-    shorter than terms. The result has at most (mean distinct terms per
-    document) / `least` terms, however many documents there are.
+    Each of n copies of a text counts as 1/n, so that a text's terms don't become
+    common by its copies. Every task adds up its own documents first and sends
+    codes, which are shorter than terms. The result has at most (mean distinct
+    terms per text) / `least` terms, however many documents there are.
     """
 
     def run(batches):
-        counts: Counter[str] = Counter()
-        for part in text_slices(batches, text):
-            for t in part.column(text).to_pylist():
-                counts.update(terms(t or ""))
+        counts: defaultdict[str, float] = defaultdict(float)
+        for part in text_slices(batches, "text"):
+            for t, copies in zip(part.column("text").to_pylist(), part.column("copies").to_pylist()):
+                share = 1 / copies
+                for term in terms(t):
+                    counts[term] += share
             if len(counts) > TASK_TERMS:
                 yield coded(counts)
                 counts.clear()
         yield coded(counts)
 
     def coded(counts):
-        return _columns(term=pa.array(map(code, counts), pa.int64()), n=pa.array(counts.values(), pa.int64()))
+        return _columns(term=pa.array(map(code, counts), pa.int64()), n=pa.array(counts.values(), pa.float64()))
 
-    total = docs.count()
-    found = docs.select(text).mapInArrow(run, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+    spark = docs.sparkSession
+    texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text")).withColumn("digest", F.xxhash64("text"))
+    # Saved, so that Spark knows how small the table is and need not shuffle texts for the join.
+    path = scratch_root(spark, "text-copies")
+    texts.groupBy("digest").agg(F.count("*").alias("copies")).where("copies > 1").write.parquet(path)
+    copied = spark.read.parquet(path)
+    total = docs.count() - (copied.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    weighed = texts.join(copied, "digest", "left").select("text", F.coalesce("copies", F.lit(1)).alias("copies"))
+    found = weighed.mapInArrow(run, "term long, n double").groupBy("term").agg(F.round(F.sum("n"), 6).alias("n"))
     return {r["term"] for r in found.where(F.col("n").between(least * total, most * total)).collect()}
 
 
@@ -91,16 +104,26 @@ class Fingerprints:
 
     def of(self, text: str) -> str:
         """One hash of four digits per subset, zeros where the text has no term
-        in it. A text without lexicon terms is hashed with all its terms, or
-        with its characters if it has none."""
-        found = terms(text)
-        every = [self.codes[t] for t in found] or [code(text)]
-        codes = np.sort(np.array([c for c in every if c in self.words] or every, np.int64).view(np.uint64))
-        member = (codes[:, None] * self.factors >> self.shifts) == 0
-        return "".join(
-            blake2b(codes[m].tobytes(), digest_size=2).hexdigest() if some else EMPTY
+        in it. Where less than LEAST_COVER of a text's terms are in the lexicon,
+        a subset without lexicon terms is hashed with the other terms in it, so
+        that a new lexicon term changes only the subsets which hold it. A text
+        without terms is hashed with its characters."""
+        every = [self.codes[t] for t in terms(text)] or [code(text)]
+        known = [c for c in every if c in self.words]
+        hashes = self.hashes(known)
+        if len(known) < LEAST_COVER * len(every):
+            others = self.hashes([c for c in every if c not in self.words])
+            hashes = [h if h != EMPTY else o for h, o in zip(hashes, others)]
+        return "".join(hashes)
+
+    def hashes(self, codes: list[int]) -> list[str]:
+        """The hash of the codes in each subset."""
+        ordered = np.sort(np.array(codes, np.int64).view(np.uint64))
+        member = (ordered[:, None] * self.factors >> self.shifts) == 0
+        return [
+            blake2b(ordered[m].tobytes(), digest_size=2).hexdigest() if some else EMPTY
             for m, some in zip(member.T, member.any(axis=0).tolist())
-        )
+        ]
 
 
 def likeness(a: str, b: str) -> float:

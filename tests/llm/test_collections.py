@@ -55,6 +55,21 @@ def test_fingerprints_stand_an_edit(spark, sf0001):
     assert np.mean([r.near_edited for r in rows]) > 0.3 > 0.05 > np.mean([r.near_next for r in rows])
 
 
+@pytest.mark.parametrize("changed", [False, True])
+def test_fingerprints_of_a_large_group_of_copies_stand_an_edit(spark, changed):
+    # Made-up texts: a third are copies of one, or near copies with a word of another text.
+    draw = random.Random(5)
+    others = [" ".join(f"w{draw.randrange(400)}" for _ in range(60)) for _ in range(80)]
+    text = " ".join(f"w{draw.randrange(400)}" for _ in range(60))
+    group = [f"{text} {other.split()[0]}" if changed else text for other in others[:40]]
+    table = spark.createDataFrame([(t,) for t in others + group], "text string")
+    own = fingerprints.Fingerprints(fingerprints.lexicon(table))
+    marks = [own.of(t) for t in group]
+    edits = [own.of(fingerprints.edited(t, other)) for t, other in zip(group, others)]
+    assert np.mean([fingerprints.likeness(a, b) for a, b in zip(marks, edits)]) > 0.25
+    assert np.mean([fingerprints.likeness(marks[0], m) for m in marks[1:]]) > 0.6
+
+
 def test_components_of_chains_stars_and_loops(spark):
     chain = [(i, i + 1) for i in range(40)]
     edges = spark.createDataFrame([*chain, *((100, i) for i in range(101, 160)), (7, 7), (200, 200), (None, 3)], "a long, b long")
