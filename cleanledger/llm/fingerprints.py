@@ -32,7 +32,7 @@ DENSITIES, SUBSETS = 4, 16  # subsets of density 1/4, 1/16, 1/64 and 1/256
 TASK_TERMS = 1_000_000
 KNOWN_TERMS = 500_000
 TERM = re.compile(r"\w+")
-EMPTY = "0" * 4
+EMPTY = bytes(4)
 
 
 def terms(text: str) -> set[str]:
@@ -102,8 +102,8 @@ class Fingerprints:
         self.factors = factors * np.uint64(2) + np.uint64(1)
         self.shifts = np.repeat(64 - 2 * np.arange(1, DENSITIES + 1), SUBSETS).astype(np.uint64)
 
-    def of(self, text: str) -> str:
-        """One hash of four digits per subset, zeros where the text has no term
+    def of(self, text: str) -> bytes:
+        """One hash of four bytes per subset, zeros where the text has no term
         in it. Where less than LEAST_COVER of a text's terms are in the lexicon,
         a subset without lexicon terms is hashed with the other terms in it, so
         that a new lexicon term changes only the subsets which hold it. A text
@@ -114,26 +114,26 @@ class Fingerprints:
         if len(known) < LEAST_COVER * len(every):
             others = self.hashes([c for c in every if c not in self.words])
             hashes = [h if h != EMPTY else o for h, o in zip(hashes, others)]
-        return "".join(hashes)
+        return b"".join(hashes)
 
-    def hashes(self, codes: list[int]) -> list[str]:
+    def hashes(self, codes: list[int]) -> list[bytes]:
         """The hash of the codes in each subset."""
         ordered = np.sort(np.array(codes, np.int64).view(np.uint64))
         member = (ordered[:, None] * self.factors >> self.shifts) == 0
         return [
-            blake2b(ordered[m].tobytes(), digest_size=2).hexdigest() if some else EMPTY
+            blake2b(ordered[m].tobytes(), digest_size=4).digest() if some else EMPTY
             for m, some in zip(member.T, member.any(axis=0).tolist())
         ]
 
 
-def likeness(a: str, b: str) -> float:
+def likeness(a: bytes, b: bytes) -> float:
     """Share of equal hashes, 0 to 1, at the density where they agree most.
     Subsets that are empty for both don't count, nor do densities at which
     fewer than half of the subsets do."""
     if a == b:
         return 1.0
-    x, y = (np.frombuffer(s.encode(), "S4").reshape(DENSITIES, SUBSETS) for s in (a, b))
-    used = (x != EMPTY.encode()) | (y != EMPTY.encode())
+    x, y = (np.frombuffer(s, "<u4").reshape(DENSITIES, SUBSETS) for s in (a, b))
+    used = (x != 0) | (y != 0)
     same, count = (used & (x == y)).sum(axis=1), used.sum(axis=1)
     enough = count * 2 >= SUBSETS
     if not enough.any():
@@ -148,15 +148,15 @@ def edited(text: str, following: str) -> str:
 
 
 ADDED = (
-    "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    "n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, "
     "near_edited double, near_next double"
 )
 
 
-def compare(own: Fingerprints, text: str, mark: str, following: str, next_mark: str) -> tuple:
+def compare(own: Fingerprints, text: str, mark: bytes, following: str, next_mark: bytes) -> tuple:
     changed = edited(text, following)
     changed_mark = own.of(changed)
-    digest = sha256(changed.encode()).hexdigest()
+    digest = sha256(changed.encode()).digest()
     return len(text), digest, mark, changed_mark, likeness(mark, changed_mark), likeness(mark, next_mark)
 
 
@@ -216,4 +216,6 @@ def edit_resistance(docs: DataFrame, *, text: str = "text", doc_id: str = "doc_i
             ])
 
     closed = edges.where("is_last").mapInArrow(ends, schema)
-    return saved.where("edge IS NULL").union(closed).drop("edge", "is_last")
+    found = saved.where("edge IS NULL").union(closed).drop("edge", "is_last")
+    # Stored as bytes, which take half the room of the digits that are returned.
+    return found.withColumns({c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")})

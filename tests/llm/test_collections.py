@@ -55,6 +55,12 @@ def test_fingerprints_stand_an_edit(spark, sf0001):
     assert np.mean([r.near_edited for r in rows]) > 0.3 > 0.05 > np.mean([r.near_next for r in rows])
 
 
+def test_different_terms_have_different_hashes():
+    own = fingerprints.Fingerprints(set())
+    found = [set(own.hashes([fingerprints.code(f"w{i}")])) - {fingerprints.EMPTY} for i in range(5000)]
+    assert len(set().union(*found)) == sum(map(len, found)) > 4000
+
+
 @pytest.mark.parametrize("changed", [False, True])
 def test_fingerprints_of_a_large_group_of_copies_stand_an_edit(spark, changed):
     # Made-up texts: a third are copies of one, or near copies with a word of another text.
