@@ -5,6 +5,9 @@ A word's probability is the sum over all ways to spell it with pieces, which a
 forward pass adds up without listing them; a text's is the product over its
 words. The probabilities are learned by expectation maximisation from the words
 of labelled documents, a bounded sample of which is enough.
+
+The likeliest language may still be a wrong one, if the right one was not learned.
+Such a text is far less probable per letter than labelled texts of that language.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ ROUNDS = 3
 KNOWN_WORDS = 1 << 19
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
+FIT_DOCUMENTS = 1000  # labelled documents of each language that show its usual fit
+FIT_LETTERS = 10_000  # from this length on, a text's fit doesn't get any steadier
 
 
 def vocabulary_pieces(model_file: str) -> list[str]:
@@ -127,7 +132,7 @@ class LanguageModel:
         """Score words (which may hold signs) and remember the scores."""
         runs = [letter_runs(w) for w in words]
         unique = {r: i for i, r in enumerate(dict.fromkeys(r for own in runs for r in own))}
-        scores = np.zeros((len(words), len(self.languages) + 1))
+        scores = np.zeros((len(words), len(self.languages) + 1))  # the last column counts letters
         if unique:
             spelled = self.spellings(list(unique))
             log = np.log(spelled.forward(self.chance)[spelled.last])
@@ -135,13 +140,18 @@ class LanguageModel:
             which = [unique[r] for own in runs for r in own]
             for k in range(len(self.languages)):
                 scores[:, k] = np.bincount(owner, log[which, k], len(words))
-            scores[:, -1] = np.bincount(owner, minlength=len(words))
+            scores[:, -1] = np.bincount(owner, [len(r) for own in runs for r in own], len(words))
         start = len(self.known)
         self.known.update(zip(words, range(start, start + len(words))))
         self.scores = scores if self.scores is None else np.concatenate([self.scores, scores])
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its posterior probability."""
+        return self.measure(texts)[:2]
+
+    def measure(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float | None], list[int]]:
+        """What `predict` returns, the mean log-likelihood per letter in that
+        language (None without letters) and the number of letters."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         words = set().union(*split)
         fresh = list(words - self.known.keys())
@@ -149,17 +159,32 @@ class LanguageModel:
             self.known, self.scores, fresh = {}, None, list(words)
         if fresh:
             self.learn(fresh)
-        names, shares = [], []
+        names, shares, fits, letters = [], [], [], []
         for own in split:
             total = self.scores[list(map(self.known.__getitem__, own))].sum(axis=0)
+            letters.append(int(total[-1]))
             if not total[-1]:
                 names.append(UNDETERMINED)
                 shares.append(0.0)
+                fits.append(None)
                 continue
             best = int(np.argmax(total[:-1]))
             names.append(self.languages[best])
             shares.append(float(1 / np.exp(total[:-1] - total[best]).sum()))
-        return names, shares
+            fits.append(float(total[best] / total[-1]))
+        return names, shares, fits, letters
+
+
+def sample(labelled: DataFrame, size: int, *, text: str = "text", lang: str = "lang") -> tuple[list[str], DataFrame]:
+    """The languages, and the `text` and `lang` of about `size` documents of each,
+    chosen by a hash of their text."""
+    labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not sizes:
+        return [], labelled
+    share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, size / n))))
+    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
+    return sorted(sizes), labelled.where(draw < share[F.col("lang")])
 
 
 def train(
@@ -173,18 +198,14 @@ def train(
     without text or language are passed over. Without any document the model
     knows no language and finds every text undetermined.
     """
-    labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    languages, pieces = sorted(sizes), vocabulary_pieces(model_file)
+    languages, chosen = sample(labelled, documents_per_language, text=text, lang=lang)
+    pieces = vocabulary_pieces(model_file)
     model = LanguageModel(languages, pieces, np.full((len(pieces) + 1, len(languages)), 1 / len(pieces)))
     model.chance[-1] = RARE
     if not languages:
         return model
-    share = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, documents_per_language / sizes[k]))))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
     words = (
-        labelled.where(draw < share[F.col("lang")])
-        .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+        chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
         .where(F.length("word").between(1, LONGEST))
         .groupBy("word").pivot("lang", languages).count().na.fill(0)
     ).persist()
@@ -223,18 +244,41 @@ def expected_uses(words: DataFrame, model: LanguageModel) -> np.ndarray:
 
 
 def predict(docs: DataFrame, model: LanguageModel, *, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add `lang_pred` and `score`, its probability among the model's languages.
+    """Add `lang_pred` and `score`, its probability among the model's languages;
+    `fit`, the text's mean log-likelihood per letter in it, and `n_letters`.
 
-    A text that is null or has no letter is `und` with score 0. Of equally
-    likely languages the first by name is taken.
+    A text that is null or has no letter is `und` with score 0 and a null fit.
+    Of equally likely languages the first by name is taken.
     """
     own = docs.sparkSession.sparkContext.broadcast(model)
 
     def prepare():
         known = in_worker(own)
-        return lambda texts: dict(zip(("lang_pred", "score"), known.predict(texts)))
+        return lambda texts: dict(zip(("lang_pred", "score", "fit", "n_letters"), known.measure(texts)))
+
+    return map_texts(docs, prepare, "lang_pred string, score double, fit double, n_letters long", text=text, keep=keep)
 
-    return map_texts(docs, prepare, "lang_pred string, score double", text=text, keep=keep)
+
+def fits_language(labelled: DataFrame, model: LanguageModel, *, text: str = "text", lang: str = "lang") -> Column:
+    """Whether a predicted document reads like labelled ones of its language.
+
+    A text's fit varies less the more letters it has, so how far it falls short
+    of the language's median is weighed by the root of its length. A text may
+    fall short by half as much again as all but a thousandth of labelled ones do.
+    """
+    _, chosen = sample(labelled, FIT_DOCUMENTS, text=text, lang=lang)
+    found = predict(chosen, model, keep=["lang"]).where("lang_pred = lang")
+    seen: dict[str, list[tuple[float, int]]] = {}
+    for r in found.select("lang", "fit", "n_letters").collect():
+        seen.setdefault(r["lang"], []).append((r["fit"], r["n_letters"]))
+    if not seen:
+        return F.lit(True)
+    usual = {name: float(np.median([fit for fit, _ in rows])) for name, rows in seen.items()}
+    short = [(usual[name] - fit) * min(n, FIT_LETTERS) ** 0.5 for name, rows in seen.items() for fit, n in rows]
+    most = 1.5 * float(np.quantile(short, 0.999))
+    median = F.create_map(*(F.lit(x) for pair in usual.items() for x in pair))[F.col("lang_pred")]
+    shortfall = (median - F.col("fit")) * F.sqrt(F.least("n_letters", F.lit(FIT_LETTERS)))
+    return F.coalesce(shortfall <= most, F.lit(True))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

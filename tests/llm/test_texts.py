@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cleanledger.llm import language, packing, personal_data, pieces, token_files
 
 ODD_TEXTS = [
@@ -94,6 +95,22 @@ def test_language_is_right_on_held_out_documents(spark, sf001):
     assert model.predict([None, "12 !?", ""]) == (["und"] * 3, [0.0] * 3)
 
 
+def test_only_documents_in_a_labelled_language_stay(spark, sf001):
+    # The first articles of the Universal Declaration of Human Rights, in Italian and Polish.
+    foreign = [
+        "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti. Essi sono dotati di ragione e di coscienza e "
+        "devono agire gli uni verso gli altri in spirito di fratellanza. Ogni individuo ha diritto alla vita, alla libertà "
+        "ed alla sicurezza della propria persona.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem "
+        "i powinni postępować wobec innych w duchu braterstwa. Każdy człowiek ma prawo do życia, wolności i bezpieczeństwa.",
+    ]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(foreign)], docs.schema)
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs.union(added), sf001).collect()}
+    with_letters = {r.doc_id for r in docs.where(r"text RLIKE '\\p{L}'").collect()}
+    assert not kept & {-1, -2} and len(with_letters - kept) <= 1
+
+
 def test_forward_pass_sums_all_spellings():
     model = language.LanguageModel(["x"], ["a", "b", "ab", "▁", "▁a"], np.array([[0.1], [0.2], [0.3], [0.4], [0.05], [0.0]]))
     spelled = model.spellings(["ab", "b"])
