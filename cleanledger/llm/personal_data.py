@@ -6,9 +6,9 @@ kind then expands an anchor to its boundaries and checks what it found, so the
 cost follows the length of the text and not the number of patterns.
 
 Kinds: `email`, `ip`, `card` (12 to 19 digits with a valid check digit) and
-`phone` (international, 9 to 15 digits); and by cue words and schemes `account`
-(an identifier after words such as "IBAN" or "token") and `login` (user name
-and password in a URL).
+`phone` (international, 9 to 15 digits); and `account` (a valid IBAN, or an
+identifier after words such as "account" or "token") and `login` (user name and
+password in a URL).
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 from hashlib import sha256
+from itertools import product
 
 from pyspark.sql import DataFrame
 
@@ -30,7 +31,24 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-ACCOUNT = re.compile(r"(?:\s?(?:number|no\.?|id|key))?[\"']?\s{0,3}[:=#]\s{0,3}[\"']?([A-Za-z0-9][A-Za-z0-9_/+-]{5,})", re.IGNORECASE)
+# From a cue to its identifier: by a sign, as in "token: x", or by a plain space, as in "account number x".
+GAP = re.compile(
+    r"(?:\s?(?:number|no\.?|id|key))?[\"']?(?:\s{0,3}([:=#]){1,2}\s{0,3}|\s{1,3}(?:is\s)?)[\"']?(?=[A-Z0-9])", re.IGNORECASE | re.ASCII
+)
+IDENTIFIER = re.compile(r"(?=[A-Za-z_/+-]*[0-9])[A-Za-z0-9][A-Za-z0-9_/+-]{5,}")
+DATE = r"(?:19|20)[0-9]{2}[ -][0-9]{2}[ -][0-9]{2}\b"
+DIGITS = re.compile(rf"(?!{DATE})(?:[0-9]{{6,}}(?:-[0-9]+)*|[0-9]{{2,5}}(?:[ -][0-9]{{2,}})+)(?![A-Za-z0-9])")
+IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?:[ \u00a0-]?[A-Z0-9]){11,30}", re.IGNORECASE | re.ASCII)
+IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB NI PL SV",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 LOGIN = re.compile(r"[^\s/@:?#]+:[^\s/@?#]+(?=@)")
 
 Span = tuple[str, int, int]
@@ -42,6 +60,33 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(doubled)) % 10 == 0
 
 
+def iban_end(text: str, start: int) -> int:
+    """Where the IBAN that starts here ends, 0 if there is none. Its characters
+    may stand in groups; their number and the check digits must be right."""
+    size = IBAN_SIZES.get(text[start : start + 2].upper())
+    if not size or not (m := IBAN.match(text, start)):
+        return 0
+    places = [i for i, c in enumerate(m[0], start) if c.isalnum()]
+    if len(places) < size or text[places[size - 1] + 1 :][:1].isalnum():
+        return 0
+    signs = "".join(text[i] for i in places[:size])
+    valid = int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97 == 1
+    return places[size - 1] + 1 if valid else 0
+
+
+def account(text: str, cue: int, at: int) -> tuple[int, int] | None:
+    """The identifier announced by the cue that starts at `cue` and ends before
+    `at`. After a plain space only an IBAN or a number is taken for one."""
+    gap = GAP.match(text, at)
+    if not gap or not gap[1] and text[max(0, cue - 1) : cue].isalpha():
+        return None
+    start = gap.end()
+    forms = (DIGITS, IDENTIFIER) if gap[1] else (DIGITS,)
+    ends = [m.end() for form in forms if (m := form.match(text, start)) and sum(c.isdigit() for c in m[0]) >= (6 if form is DIGITS else 1)]
+    end = iban_end(text, start) or max(ends, default=0)
+    return (start, end) if end else None
+
+
 @lru_cache(maxsize=1)
 def anchors():
     """The automaton of all anchors; its values say which parser to call."""
@@ -52,8 +97,8 @@ def anchors():
         found.add_word(sign, (sign if sign in "@+" else "digit", 1))
     found.add_word("://", ("scheme", 3))
     for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            found.add_word(form, ("cue", len(form)))
+        for form in product(*({c, c.upper()} for c in cue)):
+            found.add_word("".join(form), ("cue", len(form)))
     found.make_automaton()
     return found
 
@@ -76,6 +121,10 @@ def find_spans(text: str) -> list[Span]:
                 digits = m[0].replace(" ", "").replace("-", "")
                 if 12 <= len(digits) <= 19 and luhn(digits):
                     spans.append(("card", at, number_end))
+            if at - 2 >= account_end and "A" <= text[at - 1] <= "Z" and not text[max(0, at - 3) : at - 2].isalnum():
+                if end := iban_end(text, at - 2):
+                    account_end = end
+                    spans.append(("account", at - 2, end))
         elif anchor == "@":
             start = at
             while start > email_end and text[start - 1] in LOCAL:
@@ -89,9 +138,9 @@ def find_spans(text: str) -> list[Span]:
         elif anchor == "scheme":
             if m := LOGIN.match(text, last + 1):
                 spans.append(("login", *m.span()))
-        elif at >= account_end and (m := ACCOUNT.match(text, last + 1)) and any(c in "0123456789" for c in m[1]):
-            account_end = m.end(1)
-            spans.append(("account", *m.span(1)))
+        elif at >= account_end and (span := account(text, at, last + 1)):
+            account_end = span[1]
+            spans.append(("account", *span))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -81,6 +81,21 @@ def test_personal_data_spans_and_masks(spark):
     )
 
 
+@pytest.mark.parametrize("text, masked", [
+    ("IBAN DE89370400440532013000.", "IBAN <account>."),
+    ("IBAN: DE89 3704 0044 0532 0130 00 please", "IBAN: <account> please"),
+    ("pay to GB82 WEST 1234 5698 7654 32", "pay to <account>"),
+    ("IBAN DE88370400440532013000", "IBAN DE88370400440532013000"),
+    ("account number 12345678, or Account No. 1234 5678 90", "account number <account>, or Account No. <account>"),
+    ("API Key: ab12cd34 and aPi_KeY=ab12cd34", "API Key: <account> and aPi_KeY=<account>"),
+    ("Account #: 12-345678; ssn 123-45-6789", "Account #: <account>; ssn <account>"),
+    ("account opened 2024, token 2024-01-15, Caliban 1234567", "account opened 2024, token 2024-01-15, Caliban 1234567"),
+])
+def test_accounts_in_their_usual_forms(text, masked):
+    # The accounts and keys are made up for the test or come from public examples.
+    assert personal_data.mask(text, personal_data.find_spans(text)) == masked
+
+
 def test_emails_match_the_plain_pattern():
     pattern = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for text in ("a@b@c.de", "a@b.c@d.e", "x..y@z.com.", "@a.b", "é1@a.b-c.d e@f", "a@.b a@b..c"):
