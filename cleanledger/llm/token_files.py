@@ -35,10 +35,11 @@ def count_tokens(spark: SparkSession, folder: str, *, end_id: int, width: int =
 
     `width` is the bytes of an id, unsigned and little-endian. Tokens after the
     last end id are a last document. Empty files and documents are fine; a
-    folder without tokens gives no rows. Files are read whole, up to Spark's
-    limit of 2 GB for one binary file.
+    folder without tokens gives no rows. Files may have any name; hidden ones,
+    whose names start with a dot or an underscore, are passed over. Files are
+    read whole, up to Spark's limit of 2 GB for one binary file.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+    files = spark.read.format("binaryFile").load(folder)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

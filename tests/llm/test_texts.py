@@ -140,3 +140,11 @@ def test_token_counts_stitch_documents_across_files(spark):
         stream[a:b].tofile(f"{folder}/part-{i}")
     rows = token_files.count_tokens(spark, folder, end_id=2).collect()
     assert sorted((r.start, r.n_tokens) for r in rows) == [(0, 1), (2, 0), (3, 6), (10, 2)]
+
+
+def test_token_files_may_have_any_name(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, tokens in {"shard_0001.bin": [5, 2, 7], "tokens-2": [7, 2], "_SUCCESS": [], ".hidden": [9, 2]}.items():
+        np.array(tokens, "<u2").tofile(f"{folder}/{name}")
+    rows = token_files.count_tokens(spark, folder, end_id=2).collect()
+    assert sorted((r.start, r.n_tokens) for r in rows) == [(0, 1), (2, 2)]
