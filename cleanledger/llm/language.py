@@ -243,14 +243,17 @@ def expected_uses(words: DataFrame, model: LanguageModel) -> np.ndarray:
     return total
 
 
-def predict(docs: DataFrame, model: LanguageModel, *, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def predict(
+    docs: DataFrame, model: LanguageModel | Broadcast, *, text: str = "text", keep: list[str] | None = None,
+) -> DataFrame:
     """Add `lang_pred` and `score`, its probability among the model's languages;
     `fit`, the text's mean log-likelihood per letter in it, and `n_letters`.
 
     A text that is null or has no letter is `und` with score 0 and a null fit.
-    Of equally likely languages the first by name is taken.
+    Of equally likely languages the first by name is taken. With a model that is
+    already broadcast, workers keep what they learned about words in earlier calls.
     """
-    own = docs.sparkSession.sparkContext.broadcast(model)
+    own = model if isinstance(model, Broadcast) else docs.sparkSession.sparkContext.broadcast(model)
 
     def prepare():
         known = in_worker(own)
@@ -259,7 +262,9 @@ def predict(docs: DataFrame, model: LanguageModel, *, text: str = "text", keep:
     return map_texts(docs, prepare, "lang_pred string, score double, fit double, n_letters long", text=text, keep=keep)
 
 
-def fits_language(labelled: DataFrame, model: LanguageModel, *, text: str = "text", lang: str = "lang") -> Column:
+def fits_language(
+    labelled: DataFrame, model: LanguageModel | Broadcast, *, text: str = "text", lang: str = "lang",
+) -> Column:
     """Whether a predicted document reads like labelled ones of its language.
 
     A text's fit varies less the more letters it has, so how far it falls short
