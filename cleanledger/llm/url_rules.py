@@ -52,13 +52,34 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def absolute(target: Column, page: Column) -> Column:
+    """The URL that a link target means on a page; null if it names no other URL."""
+    site = F.regexp_extract(page, r"^[^:/?#]+://[^/?#]*", 0)
+    path = F.regexp_extract(page, r"^[^:/?#]+://[^/?#]*([^?#]*)", 1)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"^.*/", 0))
+    joined = F.when(target.startswith("/"), target).otherwise(F.concat(F.when(target.startswith("?"), path).otherwise(folder), target))
+    steps = F.split(F.regexp_replace(F.regexp_extract(joined, r"^[^?#]*", 0), r"/(\.\.?)$", "/$1/"), "/")
+
+    def walk(done: Column, step: Column) -> Column:
+        up = F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+        return F.when(step == "..", up).when(step == ".", done).otherwise(F.concat(done, F.array(step)))
+
+    walked = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), walk), "/")
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when((target == "") | (site == "") | target.rlike(r"^(#|[A-Za-z][A-Za-z0-9+.-]*:)"), None)
+        .when(target.startswith("//"), F.concat(F.regexp_extract(page, r"^[^:/?#]+:", 0), target))
+        .otherwise(F.concat(site, walked, F.regexp_extract(joined, r"[?#].*$", 0)))
+    )
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Edges (a, b) from each page's URL to its canonical link and to the target
-    of its refresh tag, where they are full URLs."""
+    of its refresh tag. Relative targets are resolved against the page's URL."""
     canonical = F.regexp_extract(F.regexp_extract(html, LINK_TAG, 0), HREF, 1)
     targets = F.array(canonical, F.regexp_extract(html, REFRESH, 1))
-    links = pages.select(F.col(url).alias("a"), F.explode(targets).alias("b"))
-    return links.where(F.col("b").contains("://") & F.col("a").isNotNull())
+    links = pages.select(F.col(url).alias("a"), F.explode(targets).alias("target"))
+    return links.select("a", absolute(F.col("target"), F.col("a")).alias("b")).dropna()
 
 
 def judge(pages: DataFrame, links: DataFrame, rules: Sequence[Rule], *, url: str = "url") -> DataFrame:

@@ -106,6 +106,15 @@ def test_canonical_and_refresh_links_are_read(spark):
         ("http://a.de/", "http://b.de/"), ("http://a.de/", "http://c.de/x")}
 
 
+def test_relative_links_are_resolved(spark):
+    meant = {
+        "/new": "http://a.de/new", "//b.de/x": "http://b.de/x", "y?u=http://c.de": "http://a.de/p/y?u=http://c.de",
+        "../z/./": "http://a.de/z/", "?k=1": "http://a.de/p/q?k=1", "HTTPS://d.de": "HTTPS://d.de", "#top": None, "mailto:x": None,
+    }
+    pages = spark.createDataFrame([("http://a.de/p/q?r", f'<link rel="canonical" href="{t}">') for t in meant], "url string, html string")
+    assert sorted(r.b for r in url_rules.page_links(pages).collect()) == sorted(filter(None, meant.values()))
+
+
 def test_nearest_vectors_reach_their_recall(spark):
     r = np.random.default_rng(1)
     vectors = r.normal(size=(3000, 8)) * r.uniform(0.5, 2, (3000, 1))
