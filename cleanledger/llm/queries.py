@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanledger.llm import (
+    divergence,
     fingerprints,
     language,
     neighbours,
@@ -21,6 +22,7 @@ from cleanledger.llm import (
     pieces,
     repeats,
     similar,
+    tiers,
     url_rules,
 )
 
@@ -88,3 +90,13 @@ def fingerprint_edits(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The class of near copies of every document, and how many others are like it."""
     return similar.similar_documents(read(spark, base_dir, "documents"), keep=["doc_id"])
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each source's words are from those of its language's other sources."""
+    return divergence.audit_sources(read(spark, base_dir, "documents"))
+
+
+def tiered_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's pieces and their places in windows of 256 to 4096 tokens."""
+    return tiers.pack_in_tiers(read(spark, base_dir, "documents"), vocabulary("word_bpe_49k.json"))
