@@ -157,3 +157,22 @@ def campaign_results(campaign: DataFrame, fact: DataFrame) -> DataFrame:
         (F.count("back_on") / F.count("*")).alias("tasa_reactivacion"),
         _sum(F.col("spent")).cast("double").alias("ventas_posteriores"), F.avg(days).alias("dias_hasta_compra"),
     )
+
+
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """How many customers of each first month buy again, and for how much, month
+    by month. Months in which none of them bought have no row."""
+    dated = "tipo_movimiento = 'VENTA' AND customer_id IS NOT NULL AND fecha_movimiento IS NOT NULL"
+    mes = F.trunc("fecha_movimiento", "month").alias("mes")
+    months = fact.where(dated).groupBy("customer_id", mes).agg(F.sum("importe_abs").alias("importe"))
+    # One row per customer and month, so no customer's window grows beyond the calendar.
+    months = months.withColumn("cohorte", F.min("mes").over(Window.partitionBy("customer_id")))
+    meses = F.months_between("mes", "cohorte").cast("int").alias("meses")
+    active = months.groupBy("cohorte", meses).agg(
+        F.count("*").alias("clientes_activos"), F.coalesce(F.sum("importe"), F.lit(0)).cast("double").alias("ventas")
+    )
+    size = F.max(F.when(F.col("meses") == 0, F.col("clientes_activos"))).over(Window.partitionBy("cohorte"))
+    return active.withColumn("clientes_cohorte", size).select(
+        "cohorte", "meses", "clientes_cohorte", "clientes_activos",
+        (F.col("clientes_activos") / F.col("clientes_cohorte")).alias("retencion"), "ventas",
+    )

@@ -17,16 +17,20 @@ from cleanledger.functions import cleaning as C
 from cleanledger.functions import vocab as V
 from cleanledger.operators import (
     approx,
+    churn,
     classify,
     contracts,
     dashboard,
     features,
+    identity,
     insights,
+    matching,
     measures,
     profile,
     ranking,
     reports,
     scoring,
+    summaries,
 )
 from cleanledger.operators.fact import (
     FACT_COLUMNS,
@@ -776,3 +780,34 @@ def thousands_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     """Money that goes unread because amounts have thousands marks, per column."""
     parts = [profile.thousands_loss(read_source(spark, base_dir, t), t, c) for t, c in MONEY_COLUMNS.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+# ---------------------------------------------------------------- customers over time
+
+
+def duplicate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People enrolled under several customer IDs, by shared email or phone."""
+    return identity.duplicate_customers(Silver(spark, base_dir).crm)
+
+
+def churn_model(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Who stops buying: trains a model and saves it, by default in a new folder,
+    or scores with the one already saved at `path`."""
+    return churn.churn_model(fact_rows(spark, base_dir), path or scratch_root(spark, "churn-model"))
+
+
+def return_sale_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The probable sale behind every return that names no sold line."""
+    return matching.probable_sales(fact_rows(spark, base_dir))
+
+
+def mergeable_measures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buyers and basket values of rolling years, from stored daily summaries."""
+    path = scratch_root(spark, "daily-summaries")
+    summaries.refresh_summaries(fact_rows(spark, base_dir), path)
+    return summaries.rolling_years(summaries.stored_summaries(spark, path))
+
+
+def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers still buying, month by month after their first purchase."""
+    return insights.customer_cohorts(fact_rows(spark, base_dir))

@@ -874,3 +874,51 @@ CHURN_FLAGS_SQL = over_landed_score("SELECT customer_id, recencia_dias, score, r
 ACTIVE_AT_RISK_SQL = over_landed_score(
     "SELECT customer_id, score, recencia_dias FROM score "
     "WHERE riesgo_fuga AND customer_id IN (SELECT customer_id FROM fact WHERE customer_id IS NOT NULL)")
+
+
+# ---------------------------------------------------------------- customers over time
+
+# People behind several customer IDs: contacts shared directly or through others.
+PERSONAS_SQL = f"""
+WITH RECURSIVE crm_clean AS ({CUSTOMERS_SQL}),
+contacts AS (
+    SELECT customer_id, email AS contact FROM crm_clean WHERE strpos(email, '@') > 0
+    UNION ALL
+    SELECT customer_id, right(regexp_replace(telefono, '[^0-9]', '', 'g'), 9) FROM crm_clean
+    WHERE length(regexp_replace(telefono, '[^0-9]', '', 'g')) >= 9
+),
+ties AS (
+    SELECT DISTINCT a.customer_id AS a, b.customer_id AS b
+    FROM contacts a JOIN contacts b USING (contact) WHERE a.customer_id <> b.customer_id
+),
+reached AS (
+    SELECT a, b FROM ties UNION SELECT r.a, t.b FROM reached r JOIN ties t ON r.b = t.a
+)
+SELECT a AS customer_id, min(b) AS persona_id, count(*) AS n_clientes FROM reached GROUP BY a
+"""
+
+PROBABLE_SALES_SQL = over_landed_fact("""
+WITH sales AS (SELECT * FROM fact WHERE tipo_movimiento = 'VENTA'),
+unsold AS (
+    SELECT row_number() OVER () AS n, * FROM fact r WHERE tipo_movimiento = 'DEVOLUCION'
+    AND NOT EXISTS (SELECT 1 FROM sales s WHERE s.line_id = r.line_id)
+)
+SELECT r.source_file, r.return_id, r.doc_id, r.customer_id, r.product_id, r.fecha_movimiento, r.importe_abs,
+       s.doc_id AS venta_doc_id, s.line_id AS venta_line_id, s.fecha_movimiento AS fecha_venta
+FROM unsold r LEFT JOIN sales s ON s.product_id = r.product_id AND s.fecha_movimiento <= r.fecha_movimiento
+    AND (s.doc_id = r.doc_id OR s.customer_id = r.customer_id)
+QUALIFY row_number() OVER (PARTITION BY r.n ORDER BY coalesce(s.doc_id = r.doc_id, false) DESC,
+    s.fecha_movimiento DESC, s.doc_id NULLS LAST, s.line_id NULLS LAST) = 1
+""")
+
+COHORTS_SQL = over_landed_fact("""
+WITH months AS (
+    SELECT customer_id, date_trunc('month', fecha_movimiento)::DATE AS mes, sum(importe_abs) AS importe
+    FROM fact WHERE tipo_movimiento = 'VENTA' AND customer_id IS NOT NULL AND fecha_movimiento IS NOT NULL GROUP BY ALL
+),
+firsts AS (SELECT customer_id, min(mes) AS cohorte FROM months GROUP BY ALL),
+sizes AS (SELECT cohorte, count(*) AS clientes_cohorte FROM firsts GROUP BY ALL)
+SELECT cohorte, date_diff('month', cohorte, mes)::INT AS meses, clientes_cohorte, count(*) AS clientes_activos,
+       count(*) / clientes_cohorte AS retencion, coalesce(sum(importe), 0)::DOUBLE AS ventas
+FROM months JOIN firsts USING (customer_id) JOIN sizes USING (cohorte) GROUP BY cohorte, mes, clientes_cohorte
+""")
