@@ -130,10 +130,11 @@ def audit_sources(docs: DataFrame, *, least_docs: int = LEAST_DOCS, top: int = T
 
     A null language, source or text is an empty one. A source without such terms
     has pairs; a language with one source has none. Repeated rows count as often
-    as they occur. The table of terms is saved in the session's shared folder.
+    as they occur. The tables of terms and languages are
+    saved in the session's shared folder.
     """
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    path = scratch_root(docs.sparkSession, "terms")
+    spark, root = docs.sparkSession, scratch_root(docs.sparkSession, "terms")
     by_source = term_counts(docs).repartition("lang", "term").groupBy("lang", "term", "source")
     by_source = by_source.agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
     terms = by_source.groupBy("lang", "term").agg(
@@ -141,16 +142,19 @@ def audit_sources(docs: DataFrame, *, least_docs: int = LEAST_DOCS, top: int = T
         F.sum("count").alias("total"),
         F.map_from_entries(F.collect_list(F.struct("source", "count"))).alias("counts"),
     )
-    terms.where(F.col("docs") >= least_docs).sortWithinPartitions("lang", "total").write.parquet(path)
-    terms = docs.sparkSession.read.parquet(path)
+    terms.where(F.col("docs") >= least_docs).sortWithinPartitions("lang", "total").write.parquet(f"{root}/terms")
+    terms = spark.read.parquet(f"{root}/terms")
 
     used = terms.select("lang", F.explode("counts").alias("source", "count"))
     sizes = used.groupBy("lang", "source").agg(F.sum("count").alias("size"))
     groups = docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").fillna(0, ["size"])
     sources = groups.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("source", "size"))).alias("sources"))
     whole = terms.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("total").alias("size"))
+    # Saved, so that Spark knows how small it is and leaves the terms where they are.
+    sources.join(whole, "lang", "left").write.parquet(f"{root}/languages")
+    languages = spark.read.parquet(f"{root}/languages")
 
-    priced = terms.join(whole, "lang").join(sources, "lang").withColumn(
+    priced = terms.join(languages, "lang").withColumn(
         "prices",
         F.transform(
             "sources",
@@ -158,7 +162,7 @@ def audit_sources(docs: DataFrame, *, least_docs: int = LEAST_DOCS, top: int = T
         ),
     )
     sums = source_distances(priced).groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
-    ones = sources.select("lang", "sources", F.posexplode("sources").alias("a", "one"))
+    ones = languages.select("lang", "sources", F.posexplode("sources").alias("a", "one"))
     pairs = ones.select("lang", "a", "one", F.posexplode("sources").alias("b", "other")).where("a <> b")
     pairs = pairs.join(sums, ["lang", "a", "b"], "left").select(
         "lang", "one.source", F.lit("pair").alias("part"), F.col("other.source").alias("item"),
