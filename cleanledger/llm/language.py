@@ -13,7 +13,9 @@ Such a text is far less probable per letter than labelled texts of that language
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ RARE = 1e-7  # probability of a letter that no piece covers
 DOCUMENTS_PER_LANGUAGE = 3000
 ROUNDS = 3
 KNOWN_WORDS = 1 << 19
+LEARNED_WORDS = 1 << 13  # words whose spellings are laid out at a time
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 FIT_DOCUMENTS = 1000  # labelled documents of each language that show its usual fit
@@ -54,13 +57,13 @@ def letter_runs(text: str) -> list[str]:
 class Spellings:
     """All ways to spell words with pieces: edges between letter positions."""
 
-    def __init__(self, words: list[str], automaton, widths: np.ndarray):
+    def __init__(self, words: Sequence[str], automaton, widths: np.ndarray):
         text = "".join(MARK + w for w in words)
         sizes = np.array([len(w) + 1 for w in words])
         self.last = np.cumsum(sizes + 1) - 1  # each word has one position more than letters
         self.first = self.last - sizes
         word = np.repeat(np.arange(len(words)), sizes)
-        found = np.array(list(automaton.iter(text)), np.int64).reshape(-1, 2)
+        found = np.fromiter(chain.from_iterable(automaton.iter(text)), np.int64).reshape(-1, 2)
         single = np.column_stack([np.arange(len(text)), np.full(len(text), len(widths) - 1)])
         found = np.concatenate([found, single])  # any letter may also stand alone
         letter, self.piece = found.T
@@ -101,11 +104,15 @@ class LanguageModel:
     languages: list[str]
     pieces: list[str]
     chance: np.ndarray
-    known: dict[str, int] = field(default_factory=dict, repr=False)
-    scores: np.ndarray | None = field(default=None, repr=False)
 
     def __post_init__(self):
         self.widths = np.array([*map(len, self.pieces), 1])
+        self.forget()
+
+    def forget(self) -> None:
+        """Let go of what was learned about words: a row of scores for each."""
+        self.known: dict[str, int] = {}
+        self.scores = np.zeros((0, len(self.languages) + 1))
 
     def __getstate__(self):
         return self.languages, self.pieces, self.chance
@@ -125,17 +132,21 @@ class LanguageModel:
             self._automaton.make_automaton()
         return self._automaton
 
-    def spellings(self, words: list[str]) -> Spellings:
+    def spellings(self, words: Sequence[str]) -> Spellings:
         return Spellings(words, self.automaton, self.widths)
 
+    def score(self, words: Sequence[str]) -> np.ndarray:
+        """Log-probability of each word in each language, over all its spellings."""
+        spelled = self.spellings(words)
+        return np.log(spelled.forward(self.chance)[spelled.last])
+
     def learn(self, words: list[str]) -> None:
-        """Score words (which may hold signs) and remember the scores."""
+        """Score runs of word characters and remember the scores."""
         runs = [letter_runs(w) for w in words]
         unique = {r: i for i, r in enumerate(dict.fromkeys(r for own in runs for r in own))}
         scores = np.zeros((len(words), len(self.languages) + 1))  # the last column counts letters
         if unique:
-            spelled = self.spellings(list(unique))
-            log = np.log(spelled.forward(self.chance)[spelled.last])
+            log = np.concatenate([self.score(part) for part in batched(unique, LEARNED_WORDS)])
             owner = np.repeat(np.arange(len(words)), [len(own) for own in runs])
             which = [unique[r] for own in runs for r in own]
             for k in range(len(self.languages)):
@@ -143,7 +154,7 @@ class LanguageModel:
             scores[:, -1] = np.bincount(owner, [len(r) for own in runs for r in own], len(words))
         start = len(self.known)
         self.known.update(zip(words, range(start, start + len(words))))
-        self.scores = scores if self.scores is None else np.concatenate([self.scores, scores])
+        self.scores = np.concatenate([self.scores, scores])
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its posterior probability."""
@@ -152,18 +163,20 @@ class LanguageModel:
     def measure(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float | None], list[int]]:
         """What `predict` returns, the mean log-likelihood per letter in that
         language (None without letters) and the number of letters."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        # Forms that differ in case or in the signs around them are scored once.
+        split = [LETTERS.findall((t or "").lower()) for t in texts]
         words = set().union(*split)
         fresh = list(words - self.known.keys())
         if len(self.known) + len(fresh) > KNOWN_WORDS:
-            self.known, self.scores, fresh = {}, None, list(words)
+            self.forget()
+            fresh = list(words)
         if fresh:
             self.learn(fresh)
         names, shares, fits, letters = [], [], [], []
         for own in split:
             total = self.scores[list(map(self.known.__getitem__, own))].sum(axis=0)
             letters.append(int(total[-1]))
-            if not total[-1]:
+            if not total[-1] or not self.languages:
                 names.append(UNDETERMINED)
                 shares.append(0.0)
                 fits.append(None)
@@ -176,15 +189,16 @@ class LanguageModel:
 
 
 def sample(labelled: DataFrame, size: int, *, text: str = "text", lang: str = "lang") -> tuple[list[str], DataFrame]:
-    """The languages, and the `text` and `lang` of about `size` documents of each,
-    chosen by a hash of their text."""
+    """The languages, and the `text` and `lang` of about `size` different documents
+    of each, chosen by a hash of their text. However often a text is repeated, it
+    counts once, so copies neither fill the sample nor empty it."""
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
     if not sizes:
         return [], labelled
     share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, size / n))))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    return sorted(sizes), labelled.where(draw < share[F.col("lang")])
+    return sorted(sizes), labelled.where(draw < share[F.col("lang")]).distinct()
 
 
 def train(
