@@ -16,6 +16,7 @@ row per document, never a row per pair.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -34,6 +35,7 @@ PLACES = 64
 RUNS = 10
 BUCKET = 200
 DEEPEST = 8
+UNLIKE_BITS = 14
 TILE = 1000
 COLUMNS = 4096
 
@@ -94,27 +96,44 @@ def children(path: Column, places: Column) -> Column:
     return F.when(second, F.array(child(1), child(2))).otherwise(F.array(child(1)))
 
 
+def sketch(places: Column) -> Column:
+    """One bit of each place of a signature. Sets at the threshold differ in about
+    six of the 64, unrelated ones in half."""
+    return F.aggregate(places, F.lit(0).cast("long"), lambda bits, x: F.shiftleft(bits, 1).bitwiseOR(x.bitwiseAND(1).cast("long")))
+
+
 def likely_pairs(sets: DataFrame) -> DataFrame:
     """Edges (a, b) that tie together all sets that the search finds alike.
-    `sets` has a `node` and its `signature`."""
+    `sets` has a `node` and its `signature`.
+
+    In a bucket that is too large to compare, each set is laid beside the head,
+    the one with the smallest node. If all look like it, the bucket is done: they
+    are tied together, and the exact check compares whatever is. So a large group
+    of near copies is split once in each run and not at every depth.
+    """
     spark = sets.sparkSession
     root = scratch_root(spark, "paths")
     starts = sets.select("node", "signature", F.explode(F.array(*map(F.lit, range(RUNS)))).alias("path"))
-    edges = None
+    found = []
     for depth in range(1, DEEPEST + 1):
-        paths = starts.select("node", F.explode(children(F.col("path"), F.col("signature"))).alias("path"))
-        sizes = paths.groupBy("path").agg(F.count("*").alias("n"), F.min("node").alias("head")).where("n > 1")
-        paths.join(sizes, "path").write.parquet(f"{root}/{depth}")
+        paths = starts.select(
+            "node", sketch(F.col("signature")).alias("bits"), F.explode(children(F.col("path"), F.col("signature"))).alias("path")
+        )
+        sizes = paths.groupBy("path").agg(F.count("*").alias("n"), F.min(F.struct("node", "bits")).alias("head")).where("n > 1")
+        alike = (F.bit_count(F.col("bits").bitwiseXOR(F.col("head.bits"))) <= UNLIKE_BITS).alias("alike")
+        paths.join(sizes, "path").select("path", "node", "n", F.col("head.node").alias("head"), alike).write.parquet(f"{root}/{depth}")
         shared = spark.read.parquet(f"{root}/{depth}")
         small = shared.where(F.col("n") <= BUCKET).select("path", "node").join(sets, "node")
-        found = by_group(small, ["path"], compare_bucket, "a long, b long")
-        edges = found if edges is None else edges.union(found)
+        found.append(by_group(small, ["path"], compare_bucket, "a long, b long"))
         large = shared.where(F.col("n") > BUCKET)
-        if large.isEmpty():
-            return edges
-        starts = large.select("path", "node").join(sets, "node")
-    # Sets that stayed together all the way are near copies; the exact check decides.
-    return edges.union(large.select(F.col("node").alias("a"), F.col("head").alias("b")))
+        mixed = large.where("NOT alike").select("path").distinct()
+        # Sets that stayed together all the way are near copies; the exact check decides.
+        tied = large if depth == DEEPEST else large.where("alike")
+        found.append(tied.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")))
+        if mixed.isEmpty():
+            break
+        starts = large.join(mixed, "path", "left_semi").select("path", "node").join(sets, "node")
+    return reduce(DataFrame.union, found)
 
 
 def by_group(rows: DataFrame, key: list[str], work: Callable[[pa.Table], pa.Table | None], schema: str) -> DataFrame:
