@@ -10,7 +10,8 @@ the next run of the job.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,9 +37,35 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+_listening: list[list[str]] = []
+
+
 def scratch_root(spark: SparkSession, label: str = "run") -> str:
     """A new, unique folder under the shared folder for one job run."""
-    return f"{checkpoint_root(spark).rstrip('/')}/cleanledger/{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark).rstrip('/')}/cleanledger/{label}-{uuid.uuid4().hex[:12]}"
+    for made in _listening:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def scratch_made() -> Iterator[list[str]]:
+    """Lists the scratch folders made inside the block, for whoever made them to
+    remove when no DataFrame reads them any more."""
+    made: list[str] = []
+    _listening.append(made)
+    try:
+        yield made
+    finally:
+        _listening.pop()
+
+
+def remove_scratch(spark: SparkSession, made: list[str]) -> None:
+    """Remove folders that `scratch_made` listed, and empty the list."""
+    sc = spark.sparkContext
+    while made:
+        path = sc._jvm.org.apache.hadoop.fs.Path(made.pop())
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def table_path(root: str, name: str) -> str:
