@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from cleanledger.llm.worker_memory import remembered
 
 WINDOW = 13
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 NEVER = np.iinfo(np.int64).max
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
