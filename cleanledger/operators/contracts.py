@@ -8,10 +8,11 @@ rows judged, rows breaking it, whether the share of good rows reaches
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 
@@ -80,29 +81,32 @@ def _row(rule: Rule, judged: Column, broken: Column) -> Column:
     )
 
 
-def validate(df: DataFrame, suite: Suite) -> DataFrame:
-    """Evaluate a suite over the whole table; one report row per rule."""
-    parts: list[DataFrame] = []
-    row_rules = [r for r in suite.rules if r.kind != "unique"]
-    if row_rules:
-        counts = df.agg(
-            *[F.count_if(r.judged()).alias(f"j{i}") for i, r in enumerate(row_rules)],
-            *[F.count_if(r.broken()).alias(f"b{i}") for i, r in enumerate(row_rules)],
-        )
-        rows = F.array(*[_row(r, F.col(f"j{i}"), F.col(f"b{i}")) for i, r in enumerate(row_rules)])
-        parts.append(counts.select(F.inline(rows)))
-    for r in suite.rules:
-        if r.kind != "unique":
-            continue
-        per_value = df.where(F.col(r.column).isNotNull()).groupBy(r.column).agg(F.count(F.lit(1)).alias("n"))
-        totals = per_value.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias("j"),
-            F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("b"),
-        )
-        parts.append(totals.select(F.inline(F.array(_row(r, F.col("j"), F.col("b"))))))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+def _counts(rules: Sequence[Rule]) -> list[Column]:
+    """How many rows each row rule judges and how many break it."""
+    return [
+        *[F.count_if(r.judged()).alias(f"j{i}") for i, r in enumerate(rules)],
+        *[F.count_if(r.broken()).alias(f"b{i}") for i, r in enumerate(rules)],
+    ]
+
+
+def _counted(rules: Sequence[Rule], counts: DataFrame) -> DataFrame:
+    """Report rows from the one row of `_counts`."""
+    return counts.select(F.inline(F.array(*[_row(r, F.col(f"j{i}"), F.col(f"b{i}")) for i, r in enumerate(rules)])))
+
+
+def _repeats(df: DataFrame, rule: Rule) -> DataFrame:
+    """The report row of a uniqueness rule."""
+    values = df.select(F.col(rule.column).alias("value")).dropna()
+    per_value = values.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    totals = per_value.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("j"),
+        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("b"),
+    )
+    return totals.select(F.inline(F.array(_row(rule, F.col("j"), F.col("b")))))
+
+
+def _report(suite: Suite, parts: Sequence[DataFrame]) -> DataFrame:
+    report = reduce(DataFrame.unionByName, parts)
     good_share = (F.col("element_count") - F.col("unexpected_count")) / F.col("element_count")
     success = (F.col("element_count") == 0) | (good_share >= F.col("mostly"))
     report = report.withColumn("success", success)
@@ -114,6 +118,32 @@ def validate(df: DataFrame, suite: Suite) -> DataFrame:
     )
 
 
+def validate(df: DataFrame, suite: Suite) -> DataFrame:
+    """Evaluate a suite over the whole table; one report row per rule."""
+    row_rules = [r for r in suite.rules if r.kind != "unique"]
+    parts = [_counted(row_rules, df.agg(*_counts(row_rules)))] if row_rules else []
+    return _report(suite, parts + [_repeats(df, r) for r in suite.rules if r.kind == "unique"])
+
+
+def validate_while_saving(df: DataFrame, suite: Suite, save: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The saved table and the report of `validate` on it.
+
+    `save` writes the table it is given, once, and returns it read back. Row
+    rules are counted as the rows pass on their way to the files, which saves a
+    scan of the table; only uniqueness rules read it again. Spark adds a writing
+    task's counts once, also after the task was repeated.
+    """
+    row_rules = [r for r in suite.rules if r.kind != "unique"]
+    if not row_rules:
+        saved = save(df)
+        return saved, validate(saved, suite)
+    seen = Observation()
+    saved = save(df.observe(seen, *_counts(row_rules)))
+    counts = df.sparkSession.createDataFrame([tuple(seen.get.values())], ", ".join(f"{c} long" for c in seen.get))
+    parts = [_counted(row_rules, counts)]
+    return saved, _report(suite, parts + [_repeats(saved, r) for r in suite.rules if r.kind == "unique"])
+
+
 def enforce(report: DataFrame) -> None:
     """Raise when a suite failed (the report is one row per rule)."""
     failed = [r["rule"] + ":" + r["column_name"] for r in report.where(~F.col("success")).collect()]

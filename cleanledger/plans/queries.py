@@ -41,7 +41,7 @@ from cleanledger.operators.fact import (
     slice_fact,
     store_returns,
 )
-from cleanledger.operators.keys import number_rows
+from cleanledger.operators.keys import number_rows, number_stored_rows
 from cleanledger.plans.gold import gold
 from cleanledger.plans.retail_tables import CAMPAIGN, SOURCES, Silver, read_source
 from cleanledger.sources.tables import scratch_root, write_table
@@ -298,16 +298,28 @@ FACT_ORDER = ("source_file", "doc_id", "line_id", "return_id")
 
 
 def with_fact_ids(fact: DataFrame) -> DataFrame:
-    """Gapless F000001-style IDs ordered by source file, document, line and return."""
-    return number_rows(fact, FACT_ORDER, id_col="fact_id", prefix="F", width=6).select(*FACT_COLUMNS, "fact_id")
+    """Gapless F000001-style IDs, ordered by source file, document, line and return, for the stored fact."""
+    return number_stored_rows(fact, FACT_ORDER).select(*FACT_COLUMNS, "fact_id")
 
 
 def transaction_fact(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build, number and save the fact; check the saved table; return it."""
+    """Build, number and save the fact, checked on its way to the table; return it."""
+    return _checked_fact(spark, base_dir)[0]
+
+
+def _checked_fact(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The saved fact and its saved contract report."""
     root = scratch_root(spark, "fact")
-    saved = write_table(with_fact_ids(fact_rows(spark, base_dir)), "gold_fact_transacciones", root)
-    write_table(contracts.validate(saved, contracts.FACT_GOLD), "dq_gold_fact_contract", root)
-    return saved
+    saved, report = contracts.validate_while_saving(
+        with_fact_ids(fact_rows(spark, base_dir)), contracts.FACT_GOLD,
+        lambda fact: write_table(fact, "gold_fact_transacciones", root),
+    )
+    return saved, write_table(report, "dq_gold_fact_contract", root)
+
+
+def one_write_numbering(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The IDs of `surrogate_ids`, given to the stored fact without a checkpoint."""
+    return number_stored_rows(fact_rows(spark, base_dir), FACT_ORDER).select("fact_id", *FACT_ORDER)
 
 
 def surrogate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -364,6 +376,15 @@ def classify_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return classify.classify_values(read_source(spark, base_dir, "crm"), "tier_fidelizacion")
 
 
+def label_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The category of every product description on sale lines of both channels,
+    from the product name in the catalogue that is closest in spelling."""
+    products = read_source(spark, base_dir, "productos")
+    names = products.select(F.col("nombre_producto").alias("example"), V.map_category("categoria").alias("label"))
+    sold = [read_source(spark, base_dir, n).select("descripcion_producto") for n in ("ventas_pos", "lineas_pedido")]
+    return classify.classify_by_index(sold[0].unionByName(sold[1]), "descripcion_producto", names)
+
+
 def classify_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     out = classify.classify_tiers(Silver(spark, base_dir).crm)
     return out.select("customer_id", "tier_fidelizacion_raw", "tier_fidelizacion_ai", "tier_fidelizacion")
@@ -531,6 +552,11 @@ def contract_fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return contracts.validate(fact_rows(spark, base_dir), contracts.FACT_GOLD)
 
 
+def contracts_while_writing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The report of `contract_fact`, counted while the numbered fact is saved."""
+    return _checked_fact(spark, base_dir)[1]
+
+
 
 # ---------------------------------------------------------------- single operators over the landed tables
 

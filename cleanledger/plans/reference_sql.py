@@ -759,6 +759,16 @@ FROM (SELECT raw_value, {_nearest_label('raw_value')} AS nl
       FROM (SELECT DISTINCT tier_fidelizacion AS raw_value FROM crm WHERE tier_fidelizacion IS NOT NULL))
 """
 
+CATEGORY_BY_NAME_SQL = f"""
+WITH names AS (SELECT DISTINCT {_match_key('nombre_producto')} AS name, {_lookup('categoria', _categories())} AS label FROM productos),
+sold AS (SELECT raw_value, {_match_key('raw_value')} AS name
+         FROM {_distinct_values({'ventas_pos': ('descripcion_producto',), 'lineas_pedido': ('descripcion_producto',)})}),
+near AS (SELECT raw_value, levenshtein(sold.name, names.name) AS distance, label
+         FROM sold, names WHERE label IS NOT NULL AND levenshtein(sold.name, names.name) <= 2),
+best AS (SELECT * FROM near QUALIFY row_number() OVER (PARTITION BY raw_value ORDER BY distance, label) = 1)
+SELECT raw_value, CAST(distance AS INTEGER) AS distance, label FROM sold LEFT JOIN best USING (raw_value)
+"""
+
 CLASSIFY_TIERS_SQL = f"""
 SELECT customer_id, tier_fidelizacion_raw, ai AS tier_fidelizacion_ai,
        COALESCE(ai, {_tier('tier_fidelizacion_raw')}) AS tier_fidelizacion
