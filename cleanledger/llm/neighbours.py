@@ -11,6 +11,10 @@ turns the largest inner product into the smallest distance.
 The k-th best score among the sample's rows in the visited leaves is a lower
 bound for the k-th best of all their rows. A leaf returns only what reaches it,
 so few rows are merged in the end.
+
+Equal vectors tie with each other for every query, and ties go to the smaller id.
+So only the k + 1 smallest ids of each distinct vector are indexed, and equal
+queries are searched once: any number of copies changes no result and costs little.
 """
 
 from __future__ import annotations
@@ -24,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cleanledger.sources.tables import scratch_root
+
 SAMPLE = 20_000
 BRANCHES = 12
 LEAF_SAMPLE = 200
@@ -128,10 +134,14 @@ def nearest(
     `is_query` is a condition on `vec_id`. A query's own row is no candidate;
     ties go to the smaller vec_id. Vectors that are null, zero, not finite or of
     an unusual size take no part. The tree is fitted on about `sample_rows` rows
-    chosen by a hash; all rows are indexed.
+    chosen by a hash; all distinct vectors are indexed.
     """
     spark = vectors.sparkSession
-    rows = usable(vectors, vec_id, embedding)
+    root = scratch_root(spark, "neighbours")
+    everyone = usable(vectors, vec_id, embedding)
+    # Spark applies this limit before the shuffle too, so copies don't gather in one task.
+    copy = F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))
+    rows = saved(everyone.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"), f"{root}/distinct")
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     total, longest = rows.agg(F.count("*"), F.max(length)).first()
     chosen = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) < 1_000_003 * min(1.0, sample_rows / max(total, 1))
@@ -150,7 +160,7 @@ def nearest(
                 leaf = shared.value.leaf_of(lengthened(matrix(b.column("v")), longest))
                 yield b.append_column("leaf", pa.array(leaf))
 
-    filed = rows.mapInArrow(file, "vec_id long, v array<double>, leaf long")
+    filed = saved(rows.mapInArrow(file, "vec_id long, v array<double>, leaf long"), f"{root}/filed")
     sizes = {r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()}
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,10 +179,12 @@ def nearest(
                 b = b.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
                 yield b.append_column("least", pa.array(least))
 
-    queries = (
-        rows.where(is_query).mapInArrow(walk, "vec_id long, v array<double>, leaves array<long>, least double")
-        .select("vec_id", "v", "least", F.explode("leaves").alias("leaf"))
-    )
+    # The smallest id among equal queries stands for all of them.
+    asking = everyone.where(is_query)
+    first = asking.groupBy("v").agg(F.min("vec_id").alias("vec_id"))
+    walked = first.select("vec_id", "v").mapInArrow(walk, "vec_id long, v array<double>, leaves array<long>, least double")
+    walked = saved(walked, f"{root}/queries")
+    queries = walked.select("vec_id", "v", "least", F.explode("leaves").alias("leaf"))
     # A leaf's rows and its queries are dealt into blocks, and each pair of blocks is one group.
     asked = {r["leaf"]: r["count"] for r in queries.groupBy("leaf").count().collect()}
     row_blocks = blocks(sizes, BLOCK_ROWS)
@@ -184,15 +196,26 @@ def nearest(
     key = ["leaf", "row_block", "query_block"]
 
     def best(asking: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
-        return best_of(asking, there.sort_values("vec_id"), k)
+        return best_of(asking, there.sort_values("vec_id"), k + 1)
 
-    schema = "query_id long, vec_id long, score double"
+    schema = "first_id long, vec_id long, score double"
     found = queries.groupBy(*key).cogroup(candidates.groupBy(*key)).applyInPandas(best, schema)
+    of_first = Window.partitionBy("first_id").orderBy(F.desc("score"), "vec_id")
+    found = found.withColumn("rank", F.row_number().over(of_first)).where(F.col("rank") <= k + 1).drop("rank")
+    # Each query takes what its vector found, without its own row.
+    same = walked.select(F.col("vec_id").alias("first_id"), "v")
+    found = asking.select(F.col("vec_id").alias("query_id"), "v").join(same, "v").drop("v").join(found, "first_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = found.where("vec_id <> query_id").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def saved(table: DataFrame, path: str) -> DataFrame:
+    """The table, computed once."""
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
@@ -223,7 +246,8 @@ def dealt(rows: DataFrame, own, other, *more: str) -> DataFrame:
 
 
 def best_of(asking: pd.DataFrame, there: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The k best of `there`, which is sorted by vec_id, for each row of `asking`."""
+    """The k best of `there`, which is sorted by vec_id, for each row of `asking`.
+    They may hold the row that asks."""
     out = []
     if len(asking) and len(there):
         ids, vectors = there["vec_id"].to_numpy(), np.stack(there["v"])
@@ -232,11 +256,11 @@ def best_of(asking: pd.DataFrame, there: pd.DataFrame, k: int) -> pd.DataFrame:
             scores = np.stack(part["v"]) @ vectors.T
             for own, query, least, row in zip(part["vec_id"], part["v"], part["least"], scores):
                 # Equal vectors must tie, so those close to the k-th are added up again one by one.
-                at = len(row) - min(k + 1, len(row))
+                at = len(row) - min(k, len(row))
                 near = np.flatnonzero(row >= np.partition(row, at)[at] - 1e-9 * max(1.0, np.abs(row).max()))
-                near = near[(ids[near] != own) & (row[near] >= least)]
+                near = near[row[near] >= least]
                 exact = (vectors[near] * query).sum(axis=1)
                 top = np.lexsort((ids[near], -exact))[:k]
                 out.append((np.full(len(top), own), ids[near][top], exact[top]))
     columns = [np.concatenate(x) for x in zip(*out)] if out else [[], [], []]
-    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
+    return pd.DataFrame(dict(zip(("first_id", "vec_id", "score"), columns)))

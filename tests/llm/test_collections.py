@@ -131,3 +131,25 @@ def test_nearest_vectors_reach_their_recall(spark):
         scores[i] = -np.inf
         hits += len(set(np.lexsort((np.arange(3000), -scores))[:10]) & set(found[i]))
     assert len(found) == 60 and hits / 600 >= 0.9
+
+
+def test_nearest_with_a_third_of_all_vectors_equal(spark):
+    r = np.random.default_rng(2)
+    vectors = r.normal(size=(900, 6)).round(2)
+    vectors[r.permutation(900)[:300]] = vectors[0] * 3  # equal, and far enough out to be near to many
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, "vec_id % 4 = 0", k=5).orderBy("query_id", "rank").collect()
+    assert len(got) == 225 * 5 and [x.rank for x in got[:5]] == [1, 2, 3, 4, 5]
+    exact = 0
+    for i in range(0, 900, 4):
+        scores = (vectors * vectors[i]).sum(axis=1)
+        order = [j for j in np.lexsort((np.arange(900), -scores)) if j != i][:5]
+        found = got[i // 4 * 5 : i // 4 * 5 + 5]
+        assert all(x.query_id == i and abs(x.score - scores[x.vec_id]) < 1e-12 for x in found)
+        exact += [x.vec_id for x in found] == order
+    assert exact >= 0.9 * 225
+
+
+def test_nearest_in_an_empty_table(spark):
+    table = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert neighbours.nearest(table, "vec_id % 4 = 0").collect() == []
