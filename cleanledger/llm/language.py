@@ -4,7 +4,7 @@ Each language has a probability for every piece of a fixed public vocabulary.
 A word's probability is the sum over all ways to spell it with pieces, which a
 forward pass adds up without listing them; a text's is the product over its
 words. The probabilities are learned by expectation maximisation from the words
-of labelled documents, a bounded sample of which is enough.
+of labelled documents, all of them or a number of each language.
 
 The likeliest language may still be a wrong one, if the right one was not learned.
 Such a text is far less probable per letter than labelled texts of that language.
@@ -35,7 +35,6 @@ KNOWN_WORDS = 1 << 19
 LEARNED_WORDS = 1 << 13  # words whose spellings are laid out at a time
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
-FIT_DOCUMENTS = 1000  # labelled documents of each language that show its usual fit
 FIT_LETTERS = 10_000  # from this length on, a text's fit doesn't get any steadier
 
 
@@ -188,11 +187,13 @@ class LanguageModel:
         return names, shares, fits, letters
 
 
-def sample(labelled: DataFrame, size: int, *, text: str = "text", lang: str = "lang") -> tuple[list[str], DataFrame]:
+def sample(labelled: DataFrame, size: int | None, *, text: str = "text", lang: str = "lang") -> tuple[list[str], DataFrame]:
     """The languages, and the `text` and `lang` of about `size` different documents
-    of each, chosen by a hash of their text. However often a text is repeated, it
-    counts once, so copies neither fill the sample nor empty it."""
+    of each, chosen by a hash of their text, or of all with None. However often a
+    text is repeated, it counts once, so copies neither fill the sample nor empty it."""
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
+    if size is None:
+        return sorted(r.lang for r in labelled.select("lang").distinct().collect()), labelled.distinct()
     sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("text")).collect())
     if not sizes:
         return [], labelled
@@ -203,12 +204,12 @@ def sample(labelled: DataFrame, size: int, *, text: str = "text", lang: str = "l
 
 def train(
     labelled: DataFrame, model_file: str, *, text: str = "text", lang: str = "lang",
-    documents_per_language: int = DOCUMENTS_PER_LANGUAGE, rounds: int = ROUNDS,
+    documents_per_language: int | None = DOCUMENTS_PER_LANGUAGE, rounds: int = ROUNDS,
 ) -> LanguageModel:
     """Learn piece probabilities from documents with a text and a language.
 
     About `documents_per_language` documents of each language are used, chosen
-    by a hash of their text; all of them where there are fewer. Documents
+    by a hash of their text; all of them where there are fewer, or with None. Documents
     without text or language are passed over. Without any document the model
     knows no language and finds every text undetermined.
     """
@@ -276,27 +277,25 @@ def predict(
     return map_texts(docs, prepare, "lang_pred string, score double, fit double, n_letters long", text=text, keep=keep)
 
 
-def fits_language(
-    labelled: DataFrame, model: LanguageModel | Broadcast, *, text: str = "text", lang: str = "lang",
-) -> Column:
-    """Whether a predicted document reads like labelled ones of its language.
+def fits_language(found: DataFrame, *, text: str = "text", lang: str = "lang") -> Column:
+    """Whether a predicted document reads like the labelled ones of its language.
 
-    A text's fit varies less the more letters it has, so how far it falls short
-    of the language's median is weighed by the root of its length. A text may
-    fall short by half as much again as all but a thousandth of labelled ones do.
+    `found` is what `predict` made of all documents, labelled ones among them. It
+    is read twice, so store it first. A text's fit varies less the more letters it
+    has, so how far it falls short of the language's median is weighed by the root
+    of its length. A text may fall short by half as much again as all but a
+    thousandth of the labelled ones do. Copies of a text count once.
     """
-    _, chosen = sample(labelled, FIT_DOCUMENTS, text=text, lang=lang)
-    found = predict(chosen, model, keep=["lang"]).where("lang_pred = lang")
-    seen: dict[str, list[tuple[float, int]]] = {}
-    for r in found.select("lang", "fit", "n_letters").collect():
-        seen.setdefault(r["lang"], []).append((r["fit"], r["n_letters"]))
-    if not seen:
+    labelled = found.where((F.col("lang_pred") == F.col(lang)) & F.col("fit").isNotNull())
+    labelled = labelled.select("lang_pred", "fit", "n_letters", F.xxhash64(text)).distinct()
+    # Percentiles count rounded values, of which there are few however many documents there are.
+    middle = F.percentile(F.round("fit", 3), F.lit(0.5))
+    usual = [x for row in labelled.groupBy("lang_pred").agg(middle).collect() for x in row]
+    if not usual:
         return F.lit(True)
-    usual = {name: float(np.median([fit for fit, _ in rows])) for name, rows in seen.items()}
-    short = [(usual[name] - fit) * min(n, FIT_LETTERS) ** 0.5 for name, rows in seen.items() for fit, n in rows]
-    most = 1.5 * float(np.quantile(short, 0.999))
-    median = F.create_map(*(F.lit(x) for pair in usual.items() for x in pair))[F.col("lang_pred")]
+    median = F.create_map(*map(F.lit, usual))[F.col("lang_pred")]
     shortfall = (median - F.col("fit")) * F.sqrt(F.least("n_letters", F.lit(FIT_LETTERS)))
+    most = 1.5 * labelled.agg(F.percentile(F.round(shortfall, 3), F.lit(0.999))).first()[0]
     return F.coalesce(shortfall <= most, F.lit(True))
 
 

@@ -48,3 +48,17 @@ def test_copies_neither_fill_nor_empty_the_sample(spark):
     assert languages == ["de", "en"] and all(60 < n < 140 for n in per_language.values())
     model = language.train(docs, MODEL, documents_per_language=100)
     assert model.predict([*TEXTS.values(), "The DOG, the Cat!", "Die KATZE?"])[0] == ["en", "de", "en", "de"]
+
+
+def test_every_labelled_document_counts_for_the_model_and_the_usual_fit(spark):
+    rows = [(i, f"the cat number {'abcdefghij'[i % 10]} {i}", "en") for i in range(5000)]
+    languages, chosen = language.sample(spark.createDataFrame(rows + rows[:100], SCHEMA), None)
+    assert languages == ["en"] and chosen.count() == 5000
+
+    # Six of 5000 labelled texts fall short by 10, more than a thousandth; 300 copies of a worse one count once.
+    fits = [(str(i), "en", "en", -3.0 if i < 6 else -2.0, 100) for i in range(5000)]
+    fits += [("copy", "en", "en", -9.0, 100)] * 300
+    fits += [("near", None, "en", -3.4, 100), ("far", None, "en", -3.6, 100), ("new", None, "de", -9.0, 100)]
+    found = spark.createDataFrame(fits, "text string, lang string, lang_pred string, fit double, n_letters long")
+    judged = found.where("lang IS NULL").select("text", language.fits_language(found)).collect()
+    assert {text: fit for text, fit in judged} == {"near": True, "far": False, "new": True}
