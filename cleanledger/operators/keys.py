@@ -76,6 +76,12 @@ def number_rows(
     )
 
 
+def range_count(stored: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> int:
+    """How many partitions `number_rows` needs for a stored table, so that a task
+    sorts about `rows_per_range` rows however large the table is."""
+    return max(stored.sparkSession.sparkContext.defaultParallelism, -(-stored.count() // rows_per_range))
+
+
 def number_stored_rows(
     stored: DataFrame,
     order_by: Sequence[str],

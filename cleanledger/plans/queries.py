@@ -41,7 +41,7 @@ from cleanledger.operators.fact import (
     slice_fact,
     store_returns,
 )
-from cleanledger.operators.keys import number_rows, number_stored_rows
+from cleanledger.operators.keys import number_rows, number_stored_rows, range_count
 from cleanledger.plans.gold import gold
 from cleanledger.plans.retail_tables import CAMPAIGN, SOURCES, Silver, read_source
 from cleanledger.sources.tables import scratch_root, write_table
@@ -324,7 +324,7 @@ def one_write_numbering(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def surrogate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     keys = fact_rows(spark, base_dir).select(*FACT_ORDER)
-    return number_rows(keys, FACT_ORDER).select("fact_id", *FACT_ORDER)
+    return number_rows(keys, FACT_ORDER, partitions=range_count(keys)).select("fact_id", *FACT_ORDER)
 
 
 def recency_anchor(spark: SparkSession, base_dir: str) -> DataFrame:

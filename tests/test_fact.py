@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cleanledger.operators.conform import conform
 from cleanledger.operators.fact import FACT_COLUMNS, MOVEMENT_COLUMNS, build_fact, online_returns, store_returns
-from cleanledger.operators.keys import number_rows
+from cleanledger.operators.keys import number_rows, range_count
 from cleanledger.plans.retail_tables import SPECS
 
 
@@ -155,3 +155,12 @@ def test_surrogate_id_width_grows(spark):
     df = spark.range(12).select(F.col("id").cast("string").alias("k"))
     out = number_rows(df, ["k"], width=1).collect()
     assert {r["fact_id"] for r in out} == {f"F{i}" for i in range(1, 13)}
+
+
+def test_numbering_a_larger_table_takes_more_tasks_not_larger_ones(spark):
+    stored = spark.range(20_000).select((F.col("id") % 7).cast("string").alias("k"))
+    parts = range_count(stored, rows_per_range=500)
+    assert parts == 40
+    numbered = number_rows(stored, ["k"], partitions=parts)
+    sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1500
