@@ -9,9 +9,11 @@ from cleanledger.functions import cleaning as C
 from cleanledger.functions.vocab import map_tier
 from cleanledger.operators.fact import FACT_COLUMNS, RETURN, SALE
 from cleanledger.operators.features import stock_risk
+from cleanledger.operators.keys import range_count
 from cleanledger.operators.measures import ratio
 
 STOCK_WINDOW_DAYS = 90
+ROWS_COMPARED = 250_000  # by one task, when equal fact rows are sought
 
 
 def _of(kind: str, value: Column | str) -> Column:
@@ -55,14 +57,19 @@ def return_adjusted_margin(fact: DataFrame) -> DataFrame:
     )
 
 
+def distinct_rows(fact: DataFrame) -> DataFrame:
+    """The different rows of a stored fact. They are dealt by all columns, not by
+    document: one that thousands of rows share would fill a task."""
+    return fact.select(*FACT_COLUMNS).repartition(range_count(fact, ROWS_COMPARED), *FACT_COLUMNS).distinct()
+
+
 def refund_audit(fact: DataFrame) -> DataFrame:
     """Documents refunded beyond what was sold or returned before the sale.
 
     Equal fact rows count once, so a repeated export raises no alarm. A sold
     total with an unreadable value is unknown and raises none either.
     """
-    refunded = fact.where((F.col("tipo_movimiento") == RETURN) & F.col("doc_id").isNotNull()).select("doc_id")
-    rows = fact.join(refunded, "doc_id", "left_semi").select(*FACT_COLUMNS).distinct()
+    rows = distinct_rows(fact.where("doc_id IS NOT NULL"))
 
     def sold(column: str) -> Column:
         unknown = F.count_if((F.col("tipo_movimiento") == SALE) & F.col(column).isNull()) > 0
@@ -73,7 +80,8 @@ def refund_audit(fact: DataFrame) -> DataFrame:
         sold("importe_abs").alias("importe_vendido"), _sum(_of(RETURN, "importe_abs")).alias("importe_devuelto"),
         sold("cantidad_abs").alias("unidades_vendidas"), _sum(_of(RETURN, "cantidad_abs")).alias("unidades_devueltas"),
         F.min(_of(SALE, day)).alias("_sold_on"), F.min(_of(RETURN, day)).alias("_returned_on"),
-    )
+        F.count(_of(RETURN, F.lit(1))).alias("_returns"),
+    ).where("_returns > 0")
     flags = {
         "exceso_importe": F.col("importe_devuelto") > F.col("importe_vendido"),
         "exceso_unidades": F.col("unidades_devueltas") > F.col("unidades_vendidas"),

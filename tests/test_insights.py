@@ -3,6 +3,8 @@
 from datetime import date, datetime
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from cleanledger.operators import classify, dashboard, insights
 from cleanledger.operators.fact import FACT_SCHEMA
 
@@ -63,6 +65,14 @@ def test_refund_audit_counts_repeated_exports_once(spark):
     }
 
 
+def test_rows_of_a_shared_document_are_compared_in_several_tasks(spark):
+    # "NAN" stands for documents whose id was never filled in.
+    df = fact(spark, *(sale(doc_id="NAN", importe_abs=i % 50) for i in range(100)))
+    rows = insights.distinct_rows(df)
+    assert rows.count() == 50
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_products_bought_together(spark):
     lines = [("1", "A"), ("1", "B"), ("1", "B"), ("2", "A"), ("2", "B"), ("3", "A"), ("4", "C"), (None, "B"), ("4", None)]
     df = fact(spark, *(sale(doc_id=d, product_id=p) for d, p in lines), refund(doc_id="3", product_id="B"))
