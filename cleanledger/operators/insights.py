@@ -9,7 +9,7 @@ from cleanledger.functions import cleaning as C
 from cleanledger.functions.vocab import map_tier
 from cleanledger.operators.fact import FACT_COLUMNS, RETURN, SALE
 from cleanledger.operators.features import stock_risk
-from cleanledger.operators.keys import range_count
+from cleanledger.operators.keys import join_repeated, range_count
 from cleanledger.operators.measures import ratio
 
 STOCK_WINDOW_DAYS = 90
@@ -98,9 +98,8 @@ def products_bought_together(fact: DataFrame) -> DataFrame:
     baskets = sold.select("doc_id", "product_id").distinct()
     total = baskets.agg(F.count_distinct("doc_id")).scalar()
     a, b = (baskets.select("doc_id", F.col("product_id").alias(f"producto_{x}")) for x in "ab")
-    pairs = a.join(b, "doc_id").where("producto_a < producto_b").groupBy("producto_a", "producto_b").agg(
-        F.count("*").alias("n_cestas")
-    )
+    together = join_repeated(a, b.withColumnRenamed("doc_id", "_doc"), "doc_id", "_doc", baskets, "doc_id")
+    pairs = together.where("producto_a < producto_b").groupBy("producto_a", "producto_b").agg(F.count("*").alias("n_cestas"))
     uses = baskets.groupBy("product_id").agg(F.count("*").alias("n"))
     for x in "ab":
         pairs = pairs.join(uses.select(F.col("product_id").alias(f"producto_{x}"), F.col("n").alias(f"n_{x}")), f"producto_{x}")

@@ -28,6 +28,7 @@ ROWS_PER_RANGE = 1_000_000
 MOST_RANGES = 10_000
 SAMPLED_PER_RANGE = 20
 _SAMPLE_STEPS = 1_000_003
+PARENTS_AT_ONCE = 500
 
 
 def number_rows(
@@ -163,3 +164,26 @@ def number_within(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     first = placed.groupBy(*[F.col(c).alias(f"_of_{c}") for c in keys]).agg(F.min("_place").alias("_first"))
     same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys]
     return placed.join(first, same).select(*df.columns, (F.col("_place") - F.col("_first") + 1).alias(name))
+
+
+def join_repeated(rows: DataFrame, parents: DataFrame, key: str, parent_key: str, counted: DataFrame, counted_key: str,
+                  at_once: int = PARENTS_AT_ONCE) -> DataFrame:
+    """`rows` left-joined to every parent with their key, also when thousands of
+    rows and parents share one key, as ids that were never filled in do.
+
+    Such a key's parents are dealt into parts of about `at_once`, and its rows
+    meet each part in another task, so that no task makes all of their pairs.
+    `counted` is a table with all parents, cheaper to count by its `counted_key`.
+    """
+    many = counted.groupBy(F.col(counted_key).alias("_many")).agg(F.count("*").alias("_n"))
+    # At most one key for every `at_once` parents.
+    many = F.broadcast(many.where((F.col("_n") > at_once) & F.col("_many").isNotNull()).select(
+        "_many", F.ceil(F.col("_n") / at_once).cast("int").alias("_parts")))
+    dealt = parents.join(many, F.col(parent_key) == F.col("_many"), "left").withColumn(
+        "_dealt", F.coalesce(F.pmod(F.xxhash64(*parents.columns), "_parts").cast("int"), F.lit(0)))
+    dealt = dealt.select(*parents.columns, "_dealt")
+    asking = rows.join(many, F.col(key) == F.col("_many"), "left").select(
+        *rows.columns, "_parts", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_parts") - 1, F.lit(0)))).alias("_part"))
+    found = asking.join(dealt, (F.col(key) == F.col(parent_key)) & (F.col("_part") == F.col("_dealt")), "left")
+    # A part that got no parent says nothing about the others.
+    return found.where(f"_parts IS NULL OR {parent_key} IS NOT NULL").drop("_parts", "_part", "_dealt")

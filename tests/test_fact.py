@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cleanledger.operators.conform import conform
 from cleanledger.operators.fact import FACT_COLUMNS, MOVEMENT_COLUMNS, build_fact, online_returns, store_returns
-from cleanledger.operators.keys import number_rows, range_count
+from cleanledger.operators.keys import join_repeated, number_rows, range_count
 from cleanledger.plans.retail_tables import SPECS
 
 
@@ -164,3 +164,20 @@ def test_numbering_a_larger_table_takes_more_tasks_not_larger_ones(spark):
     numbered = number_rows(stored, ["k"], partitions=parts)
     sizes = [r["count"] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 20_000 and max(sizes) < 1500
+
+
+def test_rows_meet_all_parents_of_a_shared_key_in_several_tasks(spark):
+    # "NAN" stands for ids that were never filled in.
+    rows = spark.createDataFrame([("NAN", i) for i in range(40)] + [("A", 1), ("B", 2), (None, 3)], "k string, row int")
+    parents = spark.createDataFrame([("NAN", i) for i in range(30)] + [("A", 1), ("A", 1), (None, 4)], "p string, parent int")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = join_repeated(rows, parents.hint("merge"), "k", "p", parents, "p", at_once=4)
+        tasks = found.where("k = 'NAN'").groupBy(F.spark_partition_id()).count().count()
+    finally:
+        spark.conf.set(setting, before)
+    plain = rows.join(parents, F.col("k") == F.col("p"), "left")
+    assert sorted(map(str, found.collect())) == sorted(map(str, plain.collect()))
+    assert tasks > 1
