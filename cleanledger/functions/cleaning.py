@@ -74,6 +74,7 @@ LONG_DATE_LAYOUTS: tuple[tuple[str, str], ...] = (
     ("^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "$3-$2-$1 00:00:00"),  # d/M/yyyy
 )
 CANONICAL_LAYOUT = "yyyy-M-d HH:mm:ss"
+CANONICAL_SHAPE = DATE_LAYOUTS[0][0]  # needs no rewriting
 SPANISH_PREFIX = "^([0-9]{1,2}) de ([0-9]{2}) de ([0-9]{4})"
 NUMERIC_DATE_SHAPES = tuple(shape for shape, _ in DATE_LAYOUTS)
 
@@ -104,7 +105,9 @@ def clean_id_sql(x: str) -> str:
 
 
 def clean_text_sql(x: str) -> str:
-    return clean_nulls_sql(f"regexp_replace({x}, {lit(WHITESPACE_CLASS)}, ' ')")
+    # Most texts have single spaces alone; finding that out is much cheaper than a regular expression.
+    untidy = " OR ".join(f"contains({x}, {lit(w)})" for w in ("  ", "\t", "\n", "\r", "\f", "\x0b"))
+    return clean_nulls_sql(f"(CASE WHEN {untidy} THEN regexp_replace({x}, {lit(WHITESPACE_CLASS)}, ' ') ELSE {x} END)")
 
 
 def match_key_sql(x: str, cleaned: bool = False) -> str:
@@ -127,7 +130,11 @@ def parse_amount_sql(x: str, thousands: bool = False) -> str:
         f"WHEN {stripped} RLIKE {lit(THOUSANDS_SHAPE)} THEN try_cast(translate({stripped}, ',.', '.') AS {MONEY}) "
         if thousands else ""
     )
-    return f"CASE WHEN {text} RLIKE {lit(AMOUNT_SHAPE)} THEN try_cast({text} AS {MONEY}) {marked}END"
+    # Plain amounts come first, so that the usual text is not rewritten before it is read.
+    return (
+        f"CASE WHEN {x} RLIKE {lit(AMOUNT_SHAPE)} THEN try_cast({x} AS {MONEY}) "
+        f"WHEN {text} RLIKE {lit(AMOUNT_SHAPE)} THEN try_cast({text} AS {MONEY}) {marked}END"
+    )
 
 
 def parse_bool_sql(x: str) -> str:
@@ -138,7 +145,8 @@ def parse_bool_sql(x: str) -> str:
 def _rewrite_sql(text: str, layouts, otherwise: str = "NULL") -> str:
     """Canonical "yyyy-M-d HH:mm:ss" text from the first layout whose shape fits."""
     branches = " ".join(
-        f"WHEN {text} RLIKE {lit(shape)} THEN regexp_replace({text}, {lit(shape)}, {lit(target)})"
+        f"WHEN {text} RLIKE {lit(shape)} THEN "
+        + (text if shape == CANONICAL_SHAPE else f"regexp_replace({text}, {lit(shape)}, {lit(target)})")
         for shape, target in layouts
     )
     return f"CASE {branches} ELSE {otherwise} END"

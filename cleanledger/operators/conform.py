@@ -27,13 +27,23 @@ RULES_SQL: dict[str, Callable[[str], str]] = {
     "date": lambda x: f"CAST({C.parse_timestamp_sql(x, cleaned=True)} AS DATE)",
     "timestamp": lambda x: C.parse_timestamp_sql(x, cleaned=True),
     "email": C.clean_email_sql,
-    "category": lambda x: V.lookup_sql(f"({C.match_key_sql(x)})", V.CATEGORIES),
-    "payment": lambda x: V.lookup_sql(f"({C.match_key_sql(x)})", V.PAYMENTS),
-    "tier": lambda x: V.lookup_sql(f"({C.match_key_sql(x)})", V.TIERS),
+    "category": lambda x: V.lookup_sql(x, V.CATEGORIES),
+    "payment": lambda x: V.lookup_sql(x, V.PAYMENTS),
+    "tier": lambda x: V.lookup_sql(x, V.TIERS),
     "raw": lambda x: x,
 }
 
 
+# Rules that read their input many times, and what is done to it once before.
+PREPARED: dict[str, tuple[str, Callable[[str], str]]] = {
+    "date": ("_ct_", C.clean_text_sql),
+    "timestamp": ("_ct_", C.clean_text_sql),
+    "category": ("_mk_", C.match_key_sql),
+    "payment": ("_mk_", C.match_key_sql),
+    "tier": ("_mk_", C.match_key_sql),
+}
+
+
 def reads_thousands(spark: SparkSession) -> bool:
     return spark.conf.get(THOUSANDS_SETTING, "false").lower() == "true"
 
@@ -82,20 +92,20 @@ class TableSpec:
 def project(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Apply each field's rule, without deduplication.
 
-    Date and time text is cleaned in a first projection and parsed in a second;
-    the parser reads its input many times, and Catalyst keeps the two
-    projections apart rather than repeat the cleaning inside each read. Each
+    Date and time text and labels are cleaned in a first projection and read in
+    a second; those rules read their input many times, and Catalyst keeps the
+    two projections apart rather than repeat the cleaning inside each read. Each
     projection is sent to Spark as one list of SQL expressions.
     """
-    parsed = sorted({f.raw for f in spec.fields if f.rule in ("timestamp", "date")})
+    prepared = {PREPARED[f.rule][0] + f.raw: PREPARED[f.rule][1](C.quote(f.raw)) for f in spec.fields if f.rule in PREPARED}
     staged = df.selectExpr(
         *[C.quote(c) for c in df.columns],
-        *[f"{C.clean_text_sql(C.quote(c))} AS {C.quote('_ct_' + c)}" for c in parsed],
+        *[f"{cleaned} AS {C.quote(name)}" for name, cleaned in sorted(prepared.items())],
     )
     rules = RULES_SQL | _amount_rules(reads_thousands(df.sparkSession))
     exprs = []
     for f in spec.fields:
-        source = C.quote(f"_ct_{f.raw}" if f.rule in ("timestamp", "date") else f.raw)
+        source = C.quote(PREPARED[f.rule][0] + f.raw if f.rule in PREPARED else f.raw)
         exprs.append(f"{rules[f.rule](source)} AS {C.quote(f.name)}")
     return staged.selectExpr(*exprs)
 

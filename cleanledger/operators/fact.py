@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cleanledger.functions.vocab import map_return_reason
+from cleanledger.operators.keys import join_repeated
 
 MONEY = "decimal(18,4)"
 
@@ -106,7 +107,7 @@ def online_sales(lines: DataFrame, orders: DataFrame, products: DataFrame,
         F.col("estado_pedido").alias("_o_estado"), F.col("origen").alias("_o_origen"),
     )
     m = master if master is not None else _master(products)
-    j = lines.join(o, lines["order_id"] == o["_o_id"], "left").join(m, F.col("product_id") == m["_m_pid"], "left")
+    j = join_repeated(lines, o, "order_id", "_o_id", orders, "order_id").join(m, F.col("product_id") == m["_m_pid"], "left")
     return j.selectExpr(*_shape({
         "source_system": "'ECOM'", "source_file": "'lineas_pedido.csv'",
         "canal_origen": "'ONLINE'", "canal_movimiento": "'ONLINE'",
@@ -148,14 +149,15 @@ def online_returns(returns: DataFrame, lines: DataFrame, orders: DataFrame, prod
         F.col("categoria").alias("_l_cat"), F.col("subcategoria").alias("_l_sub"),
         F.col("precio_unitario").alias("_l_price"),
     )
-    j = r.join(sold, r["order_line_id"] == sold["_l_line"], "left")
+    j = join_repeated(r, sold, "order_line_id", "_l_line", lines, "order_line_id")
     j = j.withColumn("_doc", F.coalesce(F.col("order_id"), F.col("_l_order")))
     j = j.withColumn("_pid", F.coalesce(F.col("product_id"), F.col("_l_pid")))
     o = (_needed(orders, "order_id", j, "_doc") if prefilter else orders).select(
         F.col("order_id").alias("_o_id"), F.col("customer_id").alias("_o_cust")
     )
     m = master if master is not None else _master(products)
-    j = j.join(o, j["_doc"] == o["_o_id"], "left").join(m, j["_pid"] == m["_m_pid"], "left")
+    j = join_repeated(j, o, "_doc", "_o_id", orders, "order_id")
+    j = j.join(m, j["_pid"] == m["_m_pid"], "left")
     return j.selectExpr(*_shape({
         "source_system": "'ECOM'", "source_file": "'devoluciones_online.csv'",
         "canal_origen": "'ONLINE'", "canal_movimiento": "'ONLINE'",
@@ -190,7 +192,7 @@ def store_returns(returns: DataFrame, pos: DataFrame, products: DataFrame, prefi
         F.col("descripcion_producto").alias("_v_desc"), F.col("categoria").alias("_v_cat"),
         F.col("subcategoria").alias("_v_sub"), F.col("precio_unitario").alias("_v_price"),
     )
-    j = r.join(sold, r["ticket_line_id_original"] == sold["_v_line"], "left")
+    j = join_repeated(r, sold, "ticket_line_id_original", "_v_line", pos, "ticket_line_id")
     j = j.withColumn("_pid", F.coalesce(F.col("product_id"), F.col("_v_pid")))
     m = master if master is not None else _master(products)
     j = j.join(m, j["_pid"] == m["_m_pid"], "left")
